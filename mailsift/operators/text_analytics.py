@@ -16,16 +16,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from mailsift.functions.sentiment import sentiment
-from mailsift.functions.text import kept_flags, sentence_tokens, sentences, tokenize
+from mailsift.functions.sentiment import with_sentiment
+from mailsift.functions.text import kept_flags, sentence_tokens, sentences, stop_array, tokenize
 from mailsift.functions.textrank import DAMPING, ITERATIONS, WINDOW, textrank
 from mailsift.functions.wordlists import Lexicon
 
 
+def spread(df: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:
+    """Hash-partition rows over ``partitions`` tasks (default: the session's
+    shuffle partitions) ahead of CPU-heavy per-row work. An explicit count
+    keeps adaptive execution from merging the tasks back into a few because
+    the bytes are small while the work per byte is large."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
+
+
 def text_units(parsed: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Distinct (mail_id, ingest_ts, message [, extra...]) with a non-null body."""
+    """Distinct (mail_id, ingest_ts, message [, extra...]) with a non-null body.
+
+    One shuffle, hash-partitioned on (mail_id, ingest_ts): it both removes
+    repeated documents (copies share those keys) and spreads the bodies over
+    all tasks for the per-mail text work that follows."""
     cols = ["mail_id", "ingest_ts", "message"] + (extra or [])
-    return parsed.where(F.col("message").isNotNull()).select(*cols).dropDuplicates(cols)
+    rows = parsed.where(F.col("message").isNotNull()).select(*cols)
+    return spread(rows, "mail_id", "ingest_ts").dropDuplicates(cols)
 
 
 def with_text_arrays(units: DataFrame, stop_words: list[str]) -> DataFrame:
@@ -80,18 +94,19 @@ def extractive_summaries(units: DataFrame, stop_words: list[str], n_phrases: int
 
 
 def sentiment_scores(units: DataFrame, lexicon: Lexicon) -> DataFrame:
-    s = sentiment(F.col("message"), lexicon)
-    return units.select("mail_id", "ingest_ts", s["polarity"].alias("polarity"),
-                        s["subjectivity"].alias("subjectivity"))
+    return with_sentiment(units, "message", lexicon).select("mail_id", "ingest_ts", "polarity",
+                                                            "subjectivity")
+
+
+def _count_in(toks, words):
+    return F.size(F.filter(toks, lambda t: F.array_contains(words, t))).cast("long")
 
 
 def language_detect(units: DataFrame, stops_by_lang: dict[str, list[str]]) -> DataFrame:
     """lang with the most stop-word hits (null on a tie, including all zero)."""
     toks = tokenize(F.lower(F.col("message")))
     langs = sorted(stops_by_lang)
-    counts = [F.size(F.filter(toks, lambda t, ws=stops_by_lang[lg]:
-                              F.array_contains(F.array(*[F.lit(w) for w in ws]), t)))
-              .cast("long").alias(lg) for lg in langs]
+    counts = [_count_in(toks, stop_array(stops_by_lang[lg])).alias(lg) for lg in langs]
     scored = units.select("mail_id", "ingest_ts", F.struct(*counts).alias("c"))
     if not langs:
         return scored.select("mail_id", "ingest_ts", F.lit(None).cast("string").alias("lang"),
@@ -150,51 +165,72 @@ def cooccurrence_edges(seqs: DataFrame) -> DataFrame:
             .groupBy("a", "b").agg(F.count(F.lit(1)).cast("double").alias("w")))
 
 
+# Largest vocabulary whose rank vector (word, rank) is broadcast to every
+# task per iteration; beyond it ranks and edges are joined partition-wise.
+MAX_BROADCAST_NODES = 1_000_000
+
+
 def corpus_pagerank(seqs: DataFrame, checkpoint_every: int = 5,
                     partitions: int | None = None) -> DataFrame:
     """Weighted PageRank over one co-occurrence graph of all sentences.
 
-    Nodes are distinct kept tokens, edges are summed pair counts. The edge
-    list is hash-partitioned by source once and cached; each of the 20
-    iterations joins it with the rank table partitioned the same way (no
-    edge shuffle), sums contributions per target, and adds the rank of
-    nodes without edges spread evenly. The dangling mass is one scalar per
-    iteration. Lineage is cut with reliable checkpoints.
+    Nodes are distinct kept tokens, edges are summed pair counts (one
+    aggregation with map-side combining). The directed edge list, with each
+    edge's share of its source's out-weight, is hash-partitioned by source
+    once and cached. Each of the 20 iterations sends rank along the edges and
+    sums it per target (one shuffle of partial sums), then adds the rank of
+    nodes without edges spread evenly (a scalar per iteration).
+
+    The node count is known before iterating. When it is at most
+    MAX_BROADCAST_NODES the rank vector is broadcast to the edge partitions;
+    otherwise ranks are hash-partitioned like the edges and joined
+    partition-wise. Lineage is cut with reliable checkpoints every
+    ``checkpoint_every`` iterations, so a lost executor recomputes at most
+    that many iterations.
     """
     spark = seqs.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    nodes = (seqs.select(F.explode("seq").alias("node")).distinct()
-             .repartition(parts, "node").persist())
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("rank"))
+    nodes = seqs.select(F.explode("seq").alias("node")).distinct()
     edges = cooccurrence_edges(seqs)
     directed = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w").unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), "w"))
     out_w = directed.groupBy("src").agg(F.sum("w").alias("out_w"))
-    links = (directed.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share"))
-             .repartition(parts, "src").persist())
+    links = (directed.join(out_w, "src")
+             .select("src", "dst", (F.col("w") / F.col("out_w")).alias("share"))
+             .repartition(parts, "src").checkpoint())
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = (nodes.join(has_out, "node", "left")
-             .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
-                     F.lit(1.0 / n).alias("rank"))
-             .repartition(parts, "node"))
-    ranks = ranks.checkpoint()
+    base = (nodes.join(has_out, "node", "left")
+            .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+            .repartition(parts, "node").checkpoint())
+    n = base.count()
+    if n == 0:
+        return base.select("node", F.lit(0.0).alias("rank"))
+    small = n <= MAX_BROADCAST_NODES
+
+    def pin(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    ranks = base.select("node", "has_out", F.lit(1.0 / n).alias("rank")).persist()
+
+    def dangling_mass(r: DataFrame) -> float:
+        # Also materializes the cached ranks of this iteration.
+        return r.agg(F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("d")).first()["d"] or 0.0
+
+    dangling = dangling_mass(ranks)
     for it in range(ITERATIONS):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank").alias("d")).first()["d"] or 0.0
-        flow = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+        flow = (links.join(pin(ranks.select(F.col("node").alias("src"), "rank")), "src")
                 .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("flow")))
-        ranks = (ranks.select("node", "has_out")
-                 .join(flow.withColumnRenamed("dst", "node"), "node", "left")
-                 .select("node", "has_out",
-                         (F.lit((1.0 - DAMPING) / n)
-                          + F.lit(DAMPING) * (F.coalesce("flow", F.lit(0.0)) + F.lit(dangling / n)))
-                         .alias("rank"))
-                 .repartition(parts, "node"))
-        if (it + 1) % checkpoint_every == 0 or it == ITERATIONS - 1:
-            ranks = ranks.checkpoint()
-    links.unpersist()
-    nodes.unpersist()
+        new = (base.join(pin(flow.withColumnRenamed("dst", "node")), "node", "left")
+               .select("node", "has_out",
+                       (F.lit((1.0 - DAMPING) / n)
+                        + F.lit(DAMPING) * (F.coalesce("flow", F.lit(0.0)) + F.lit(dangling / n)))
+                       .alias("rank")))
+        if (it + 1) % checkpoint_every == 0:
+            new = new.checkpoint()
+        new = new.persist()
+        dangling = dangling_mass(new)
+        ranks.unpersist()
+        ranks = new
     return ranks.select("node", "rank")
 
 

@@ -30,6 +30,20 @@ DEFAULT_CONF = {
 }
 
 
+def ship_by_value(module_name: str) -> None:
+    """Serialize the Python UDFs of ``module_name`` with the function, by value.
+
+    Python UDFs are pickled and run in Python workers on the executors. A
+    module registered here travels inside the pickled UDF, so executors do not
+    need mailsift installed. (Installing the package on the cluster or passing
+    it with ``--py-files`` works as well.)"""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def build_session(app_name: str = "mailsift", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or get) a SparkSession with mailsift's defaults applied."""

@@ -78,11 +78,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Stable output folder of ``job`` for one input folder.
+    """Output folder of ``job`` for one input folder within this application.
 
-    The folder depends on the input location so that runs over different
-    inputs never share a sink or a streaming checkpoint, while a rerun over
-    the same input resumes from its checkpoint.
+    The folder depends on the input location, so runs over different inputs
+    never share a sink or a streaming checkpoint, and on the Spark application,
+    so a rerun within the application resumes from its checkpoint while a new
+    deployment starts from a clean folder.
     """
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/mailsift/{job}/{digest}"
+    app = spark.sparkContext.applicationId
+    return f"{checkpoint_root(spark)}/mailsift/{app}/{job}/{digest}"

@@ -42,33 +42,46 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
 
 
-def parse_json_object(text: Column, schema: T.StructType) -> Column:
-    """Struct of ``schema``'s fields plus ``corrupt_record``.
+def json_object_fields(text: Column, schema: T.StructType) -> list[Column]:
+    """One column per field of ``schema`` plus ``corrupt_record``.
 
     When the text is not one JSON object every field is null and
     ``corrupt_record`` holds the text; otherwise ``corrupt_record`` is null.
-    """
+    The columns go into a single projection: whole-stage codegen evaluates
+    the shared ``from_json`` once per row, and a single projection above a
+    newest-n cut is planned as one top-k that parses only the surviving
+    rows."""
     parsed = F.from_json(text, _with_corrupt(schema),
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     bad = parsed[CORRUPT].isNotNull()
     fields = [F.when(bad, F.lit(None).cast(f.dataType)).otherwise(parsed[f.name]).alias(f.name)
               for f in schema.fields]
-    return F.struct(*fields, F.when(bad, text).alias(CORRUPT))
+    return fields + [F.when(bad, text).alias(CORRUPT)]
+
+
+def parse_json_object(text: Column, schema: T.StructType) -> Column:
+    """The same fields as :func:`json_object_fields`, as one struct."""
+    return F.struct(*json_object_fields(text, schema))
 
 
 def parse_mail_records(df: DataFrame, value_col: str = "value",
                        keep: list[str] | None = None) -> DataFrame:
     """Mails-topic records -> ``keep`` columns + the four fields + corrupt_record."""
     keep = keep if keep is not None else [c for c in df.columns if c != value_col]
-    rec = parse_json_object(F.col(value_col), MAIL_RECORD_SCHEMA)
-    return df.select(*keep, rec.alias("_r")).select(*keep, "_r.*")
+    return df.select(*keep, *json_object_fields(F.col(value_col), MAIL_RECORD_SCHEMA))
+
 
+def parse_summary_docs(docs: DataFrame, keep: list[str] | None = None,
+                       derived: dict | None = None) -> DataFrame:
+    """Stored documents -> typed columns, keeping mail_id and ingest_ts for ordering.
 
-def parse_summary_docs(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Stored documents -> typed columns, keeping mail_id and ingest_ts for ordering."""
+    ``derived`` maps extra column names to functions of the parsed field
+    columns (a dict name -> Column); they are computed in the same projection."""
     keep = keep if keep is not None else ["mail_id", "ingest_ts"]
-    rec = parse_json_object(F.col("message"), SUMMARY_RECORD_SCHEMA)
-    return docs.select(*keep, rec.alias("_r")).select(*keep, "_r.*")
+    fields = json_object_fields(F.col("message"), SUMMARY_RECORD_SCHEMA)
+    by_name = {SUMMARY_RECORD_SCHEMA.fields[i].name: c for i, c in enumerate(fields[:-1])}
+    extra = [fn(by_name).alias(name) for name, fn in (derived or {}).items()]
+    return docs.select(*keep, *fields, *extra)
 
 
 def summary_to_json(df: DataFrame) -> Column:

@@ -94,7 +94,8 @@ def adhoc_predicate(filters: Iterable[tuple[str, str, object]]) -> Column:
 
 
 def used_rows(docs: DataFrame, start, end, n: int | None = DEFAULT_N,
-              filters: Iterable[tuple[str, str, object]] = ()) -> DataFrame:
+              filters: Iterable[tuple[str, str, object]] = (),
+              derived: dict | None = None) -> DataFrame:
     """Range filter, optional ad hoc filters, newest-n cut, then JSON parse.
 
     Without ad hoc filters the cut runs on the raw documents, so only n
@@ -106,8 +107,8 @@ def used_rows(docs: DataFrame, start, end, n: int | None = DEFAULT_N,
                                  start, end)
     filters = list(filters)
     if not filters:
-        return parse_summary_docs(latest_n(in_range, n))
-    parsed = parse_summary_docs(in_range).where(adhoc_predicate(filters))
+        return parse_summary_docs(latest_n(in_range, n), derived=derived)
+    parsed = parse_summary_docs(in_range, derived=derived).where(adhoc_predicate(filters))
     return latest_n(parsed, n)
 
 
@@ -150,8 +151,8 @@ def sender_trend_diff(docs: DataFrame, start, end, n: int | None = DEFAULT_N) ->
 def sentiment_timeseries(docs: DataFrame, start, end, n: int | None = DEFAULT_N) -> DataFrame:
     """time_sent (instant), polarity, subjectivity per used row with a sent time,
     in time order."""
-    used = used_rows(docs, start, end, n)
-    return (used.select(sent_ts(F.col("time_sent")).alias("time_sent"), "polarity", "subjectivity")
+    used = used_rows(docs, start, end, n, derived={"sent_ts": lambda f: sent_ts(f["time_sent"])})
+    return (used.select(F.col("sent_ts").alias("time_sent"), "polarity", "subjectivity")
             .where(F.col("time_sent").isNotNull())
             .orderBy("time_sent"))
 
@@ -174,10 +175,10 @@ def summary_feed(docs: DataFrame, start, end, n: int = DEFAULT_N,
     ``n`` rows, so ``n`` is required."""
     if n is None or n < 1:
         raise ValueError("the summary feed needs a row cap n >= 1")
-    used = used_rows(docs, start, end, n, filters)
+    used = used_rows(docs, start, end, n, filters,
+                     derived={"sent_day": lambda f: sent_day(f["time_sent"])})
     shaped = used.select("ingest_ts", "mail_id", "summary", "to", "from", "message",
-                         sent_day(F.col("time_sent")).alias("time_sent"),
-                         "polarity", "subjectivity")
+                         F.col("sent_day").alias("time_sent"), "polarity", "subjectivity")
     order = Window.orderBy(F.col("time_sent").desc_nulls_last(), F.col("to").asc_nulls_last(),
                            F.col("ingest_ts").desc(), F.col("mail_id").desc())
     return (shaped.withColumn("position", F.row_number().over(order))

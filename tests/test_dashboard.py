@@ -70,3 +70,12 @@ def test_feed_filters_and_positions(spark):
 def test_cut_is_a_distributed_top_k(spark):
     plan = dashboard.latest_n(store(spark, ROWS), 500)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize("panel", ["sentiment_by_sender", "sentiment_timeseries", "summary_feed",
+                                   "summary_feed_filtered", "sender_trend_diff"])
+def test_panels_cut_with_top_k_not_a_global_sort(spark, sf001, panel):
+    from mailsift.plans import reports
+    plan = getattr(reports, panel)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
+    assert "rangepartitioning" not in plan

@@ -1,6 +1,6 @@
 """Small fixed word lists (stop words, sentiment lexicon) as plan literals.
 
-Word lists are tiny reference tables that do not grow with the mail volume.
+Word lists are tiny lookup tables that do not grow with the mail volume.
 They are aggregated on Spark, then brought to the driver once, behind a hard
 size check, and embedded in expressions as literal arrays and maps, so every
 executor gets them with the task and no join or broadcast is needed per row.

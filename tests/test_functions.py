@@ -77,7 +77,8 @@ def test_json_record_cases(spark):
     assert got['{"to":"\\u00e9","message":null}'].to == "é"
 
 
-def test_lexicon_scoring_cases(spark):
+@pytest.mark.parametrize("engine", ["arrow", "sql"])
+def test_lexicon_scoring_cases(spark, engine):
     # A made-up test lexicon.
     lexicon = Lexicon({"good": (0.7, 0.6), "bad": (-0.7, 0.7)}, {"very": 1.3}, {"not"})
     cases = [("This is good.", 0.7, 0.6), ("This is not good.", -0.35, 0.6),
@@ -85,17 +86,20 @@ def test_lexicon_scoring_cases(spark):
              ("This is not very good.", -0.455, 0.78), ("Good and bad.", 0.0, 0.65),
              ("No known words.", 0.0, 0.0), ("Very very good!", 0.91, 0.78)]
     df = one_col(spark, [c for c, _, _ in cases] + [None])
-    got = {r.v: (r.polarity, r.subjectivity) for r in with_sentiment(df, "v", lexicon).collect()}
+    got = {r.v: (r.polarity, r.subjectivity)
+           for r in with_sentiment(df, "v", lexicon, engine=engine).collect()}
     for text, p, s in cases:
         assert got[text][0] == pytest.approx(p), text
         assert got[text][1] == pytest.approx(s), text
     assert got[None] == (None, None)
 
 
-def test_lexicon_clamps_after_intensifying(spark):
+@pytest.mark.parametrize("engine", ["arrow", "sql"])
+def test_lexicon_clamps_after_intensifying(spark, engine):
     lexicon = Lexicon({"great": (0.9, 0.9)}, {"really": 1.8}, {"not"})
     df = one_col(spark, ["really great", "not really great"])
-    got = {r.v: (r.polarity, r.subjectivity) for r in with_sentiment(df, "v", lexicon).collect()}
+    got = {r.v: (r.polarity, r.subjectivity)
+           for r in with_sentiment(df, "v", lexicon, engine=engine).collect()}
     assert got["really great"] == pytest.approx((1.0, 1.0))
     assert got["not really great"] == pytest.approx((-0.5, 1.0))
 

@@ -98,3 +98,19 @@ def test_sentiment_scores_in_range(spark, sf001):
         F.min("polarity"), F.max("polarity"), F.min("subjectivity"), F.max("subjectivity")).first()
     assert -1 <= rows[0] <= rows[1] <= 1
     assert 0 <= rows[2] <= rows[3] <= 1
+
+
+def test_sentiment_engines_agree(spark, sf001):
+    from mailsift.functions.sentiment import with_sentiment
+    from mailsift.functions.wordlists import Lexicon
+    lexicon = Lexicon.from_table(read_table(spark, sf001, "sentiment_lexicon"))
+    units = text._units(spark, sf001)
+    a = with_sentiment(units, "message", lexicon, engine="arrow").select(
+        "mail_id", "ingest_ts", "message", F.col("polarity").alias("pa"), F.col("subjectivity").alias("sa"))
+    b = with_sentiment(units, "message", lexicon, engine="sql").select(
+        "mail_id", "ingest_ts", "message", F.col("polarity").alias("pb"), F.col("subjectivity").alias("sb"))
+    diff = a.join(b, ["mail_id", "ingest_ts", "message"]).agg(
+        F.max(F.abs(F.col("pa") - F.col("pb"))).alias("p"), F.max(F.abs(F.col("sa") - F.col("sb"))).alias("s"),
+        F.count(F.lit(1)).alias("n")).first()
+    assert diff.n == units.count()
+    assert diff.p < 1e-12 and diff.s < 1e-12

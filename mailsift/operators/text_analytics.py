@@ -31,6 +31,17 @@ def spread(df: DataFrame, *keys: str, partitions: int | None = None) -> DataFram
     return df.repartition(n, *keys)
 
 
+def ensure_parallel(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread ``df`` over at least the cluster's default parallelism before
+    CPU-heavy row-local work, but only when it has fewer partitions (a few
+    large input files, a small micro-batch); otherwise leave it in place and
+    avoid a shuffle."""
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def text_units(parsed: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Distinct (mail_id, ingest_ts, message [, extra...]) with a non-null body.
 
@@ -153,15 +164,16 @@ def kept_sequences(units: DataFrame, stop_words: list[str]) -> DataFrame:
 
 
 def cooccurrence_edges(seqs: DataFrame) -> DataFrame:
-    """Undirected weighted edges (a, b, w) with a < b, summed over all sentences."""
-    pairs = seqs.select(F.explode(F.flatten(F.transform(
-        F.sequence(F.lit(1), F.lit(WINDOW)),
-        lambda d: F.transform(
-            F.filter(F.sequence(F.lit(0), F.size("seq") - 1), lambda i: i + d < F.size("seq")),
-            lambda i: F.struct(F.get(F.col("seq"), i).alias("x"),
-                               F.get(F.col("seq"), i + d).alias("y")))))).alias("p"))
-    pairs = pairs.where(F.col("p.x") != F.col("p.y"))
-    return (pairs.select(F.least("p.x", "p.y").alias("a"), F.greatest("p.x", "p.y").alias("b"))
+    """Undirected weighted edges (a, b, w) with a < b, summed over all sentences.
+
+    Pairs 1 to 3 positions apart are the sequence zipped with itself shifted
+    by 1, 2 and 3 (``slice``), so no per-element lambda runs; one explode,
+    then an aggregation with map-side combining."""
+    shifted = [F.arrays_zip(F.col("seq").alias("x"), F.slice("seq", d + 1, F.size("seq")).alias("y"))
+               for d in range(1, WINDOW + 1)]
+    pairs = seqs.select(F.explode(F.concat(*shifted)).alias("p")).select("p.x", "p.y")
+    pairs = pairs.where(F.col("y").isNotNull() & (F.col("x") != F.col("y")))
+    return (pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
             .groupBy("a", "b").agg(F.count(F.lit(1)).cast("double").alias("w")))
 
 
@@ -191,7 +203,7 @@ def corpus_pagerank(seqs: DataFrame, checkpoint_every: int = 5,
     spark = seqs.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = seqs.select(F.explode("seq").alias("node")).distinct()
-    edges = cooccurrence_edges(seqs)
+    edges = cooccurrence_edges(seqs).persist()
     directed = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w").unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), "w"))
     out_w = directed.groupBy("src").agg(F.sum("w").alias("out_w"))
@@ -203,6 +215,7 @@ def corpus_pagerank(seqs: DataFrame, checkpoint_every: int = 5,
             .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
             .repartition(parts, "node").checkpoint())
     n = base.count()
+    edges.unpersist()
     if n == 0:
         return base.select("node", F.lit(0.0).alias("rank"))
     small = n <= MAX_BROADCAST_NODES

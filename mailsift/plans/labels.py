@@ -21,9 +21,14 @@ def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "mail_ratings")
 
 
-def _first_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each mail's first stored copy, parsed."""
-    return parse_summary_docs(dedup.first_copies(read_table(spark, tables_dir, "summary_docs")))
+def _first_parsed(spark: SparkSession, tables_dir: str, only: DataFrame | None = None) -> DataFrame:
+    """Each mail's first stored copy, parsed; with ``only`` (a frame with
+    mail_id), just those mails. The store is narrowed by a semi join before
+    the copies are compared, so only the wanted documents are shuffled."""
+    docs = read_table(spark, tables_dir, "summary_docs")
+    if only is not None:
+        docs = docs.join(only.select("mail_id").distinct(), "mail_id", "left_semi")
+    return parse_summary_docs(dedup.first_copies(docs))
 
 
 def rater_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,7 +37,8 @@ def rater_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stored_sentiment_vs_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     majority = labels.majority_label(_ratings(spark, tables_dir), "polarity_label")
-    return labels.stored_sentiment_vs_labels(majority, _first_parsed(spark, tables_dir))
+    labeled = majority.where(F.col("label").isNotNull())
+    return labels.stored_sentiment_vs_labels(labeled, _first_parsed(spark, tables_dir, labeled))
 
 
 def lexicon_induction(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +47,9 @@ def lexicon_induction(spark: SparkSession, tables_dir: str) -> DataFrame:
     lex_words = [r.w for r in collect_bounded(
         read_table(spark, tables_dir, "sentiment_lexicon")
         .select(norm_word(F.col("word")).alias("w")).where(F.col("w").isNotNull()).distinct())]
-    return labels.lexicon_induction(majority, _first_parsed(spark, tables_dir), stops, lex_words)
+    labeled = majority.where(F.col("label").isNotNull())
+    return labels.lexicon_induction(labeled, _first_parsed(spark, tables_dir, labeled), stops,
+                                    lex_words)
 
 
 def _classify(spark: SparkSession, tables_dir: str, label_col: str, classes: list, name: str,

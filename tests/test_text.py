@@ -114,3 +114,41 @@ def test_sentiment_engines_agree(spark, sf001):
         F.count(F.lit(1)).alias("n")).first()
     assert diff.n == units.count()
     assert diff.p < 1e-12 and diff.s < 1e-12
+
+
+def test_lexicon_induction_matches_brute_force(spark, sf001):
+    from collections import Counter
+
+    from mailsift.plans import labels as label_jobs
+    stops = set(stop_word_list(read_table(spark, sf001, "stop_words")))
+    lex_words = {r.word.strip().lower() for r in read_table(spark, sf001, "sentiment_lexicon").collect()}
+    votes = {}
+    for r in read_table(spark, sf001, "mail_ratings").collect():
+        if r.polarity_label is not None:
+            votes.setdefault(r.mail_id, []).append(r.polarity_label)
+    majority = {}
+    for mail, vs in votes.items():
+        top = Counter(vs).most_common()
+        if len(top) == 1 or top[0][1] > top[1][1]:
+            majority[mail] = top[0][0]
+    first = {}
+    for d in read_table(spark, sf001, "summary_docs").collect():
+        key = (d.ingest_ts, d.message)
+        if d.mail_id not in first or key < first[d.mail_id]:
+            first[d.mail_id] = key
+    per_word = {}
+    for mail, label in majority.items():
+        if mail not in first:
+            continue
+        body = brute.parse_body(first[mail][1])
+        if body is None:
+            continue
+        words = {t for s in brute.sentences(body) for t in brute.tokens(s) if brute.kept(t, stops)}
+        for w in words:
+            per_word.setdefault(w, []).append(label)
+    want = {w: (len(ls), sum(ls) / len(ls), w in lex_words) for w, ls in per_word.items() if len(ls) >= 20}
+    got = {r.word: (r.mails, r.mean_label, r.in_lexicon) for r in label_jobs.lexicon_induction(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for w in want:
+        assert got[w][0] == want[w][0] and got[w][2] == want[w][2]
+        assert got[w][1] == pytest.approx(want[w][1])

@@ -180,6 +180,7 @@ def cooccurrence_edges(seqs: DataFrame) -> DataFrame:
 # Largest vocabulary whose rank vector (word, rank) is broadcast to every
 # task per iteration; beyond it ranks and edges are joined partition-wise.
 MAX_BROADCAST_NODES = 1_000_000
+EDGES_PER_PARTITION = 2_000_000
 
 
 def corpus_pagerank(seqs: DataFrame, checkpoint_every: int = 5,
@@ -201,9 +202,15 @@ def corpus_pagerank(seqs: DataFrame, checkpoint_every: int = 5,
     that many iterations.
     """
     spark = seqs.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = seqs.select(F.explode("seq").alias("node")).distinct()
     edges = cooccurrence_edges(seqs).persist()
+    if partitions is None:
+        # Size the loop's partitions by the graph, not the corpus: about
+        # EDGES_PER_PARTITION directed edges per task, at most the session's
+        # shuffle partitions.
+        cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(1, min(cap, -(-2 * edges.count() // EDGES_PER_PARTITION)))
+    parts = partitions
     directed = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w").unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), "w"))
     out_w = directed.groupBy("src").agg(F.sum("w").alias("out_w"))

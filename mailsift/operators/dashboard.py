@@ -19,7 +19,9 @@ The newest-n cut is ``orderBy(...).limit(n)``, which Spark plans as a
 distributed top-k (TakeOrderedAndProject): each partition keeps its own n
 best rows and only those reach the final merge. The range filter is pushed
 into the Parquet scan; on a store partitioned by ``ingest_date`` it also
-prunes partitions. JSON is parsed only for the <= n rows that survive.
+prunes partitions. JSON is parsed only for the <= n rows that survive. With ``typed=True`` the
+panels read the typed store instead (see ``summary_record_parse``): no JSON at
+all, only the needed columns, and day partitions outside the range skipped.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mailsift.functions.dates import sent_day, sent_ts
-from mailsift.functions.records import parse_summary_docs
+from mailsift.functions.records import SUMMARY_FIELDS, parse_summary_docs
 
 DEFAULT_N = 500
 
@@ -95,17 +97,27 @@ def adhoc_predicate(filters: Iterable[tuple[str, str, object]]) -> Column:
 
 def used_rows(docs: DataFrame, start, end, n: int | None = DEFAULT_N,
               filters: Iterable[tuple[str, str, object]] = (),
-              derived: dict | None = None) -> DataFrame:
+              derived: dict | None = None, typed: bool = False) -> DataFrame:
     """Range filter, optional ad hoc filters, newest-n cut, then JSON parse.
 
     Without ad hoc filters the cut runs on the raw documents, so only n
     documents are parsed. Ad hoc filters address parsed fields, so with
     filters the documents in range are parsed first and filtered before the
     cut, as the store would do."""
+    filters = list(filters)
+    if typed:
+        # The typed store (already parsed, partitioned by ingest_date): the
+        # range prunes day partitions and only the needed columns are read.
+        in_range = time_range_filter(docs, start, end)
+        fields = {c: F.col(c) for c in SUMMARY_FIELDS}
+        extra = [fn(fields).alias(name) for name, fn in (derived or {}).items()]
+        rows = in_range.select("mail_id", "ingest_ts", *SUMMARY_FIELDS, *extra)
+        if filters:
+            rows = rows.where(adhoc_predicate(filters))
+        return latest_n(rows, n)
     in_range = time_range_filter(docs.select("mail_id", "ingest_ts", "message",
                                              *[c for c in ["ingest_date"] if c in docs.columns]),
                                  start, end)
-    filters = list(filters)
     if not filters:
         return parse_summary_docs(latest_n(in_range, n), derived=derived)
     parsed = parse_summary_docs(in_range, derived=derived).where(adhoc_predicate(filters))
@@ -123,9 +135,10 @@ def _sender_groups(used: DataFrame) -> DataFrame:
     )
 
 
-def sentiment_by_sender(docs: DataFrame, start, end, n: int | None = DEFAULT_N) -> DataFrame:
+def sentiment_by_sender(docs: DataFrame, start, end, n: int | None = DEFAULT_N,
+                        typed: bool = False) -> DataFrame:
     """from, polarity_mean, subjectivity_mean, summary_last over the used rows."""
-    return _sender_groups(used_rows(docs, start, end, n)).select(
+    return _sender_groups(used_rows(docs, start, end, n, typed=typed)).select(
         "from", "polarity_mean", "subjectivity_mean", "summary_last")
 
 
@@ -135,10 +148,11 @@ def sender_variance(by_sender: DataFrame) -> DataFrame:
                          F.var_pop("subjectivity_mean").alias("subjectivity_var"))
 
 
-def sender_trend_diff(docs: DataFrame, start, end, n: int | None = DEFAULT_N) -> DataFrame:
+def sender_trend_diff(docs: DataFrame, start, end, n: int | None = DEFAULT_N,
+                      typed: bool = False) -> DataFrame:
     """Last minus first sender mean, senders ordered newest-first by their
     newest used row; groups with a null mean are skipped (one row)."""
-    groups = _sender_groups(used_rows(docs, start, end, n))
+    groups = _sender_groups(used_rows(docs, start, end, n, typed=typed))
 
     def diff(mean: str) -> Column:
         key = F.when(F.col(mean).isNotNull(), F.col("newest"))
@@ -148,10 +162,12 @@ def sender_trend_diff(docs: DataFrame, start, end, n: int | None = DEFAULT_N) ->
                       diff("subjectivity_mean").alias("subjectivity_diff"))
 
 
-def sentiment_timeseries(docs: DataFrame, start, end, n: int | None = DEFAULT_N) -> DataFrame:
+def sentiment_timeseries(docs: DataFrame, start, end, n: int | None = DEFAULT_N,
+                         typed: bool = False) -> DataFrame:
     """time_sent (instant), polarity, subjectivity per used row with a sent time,
     in time order."""
-    used = used_rows(docs, start, end, n, derived={"sent_ts": lambda f: sent_ts(f["time_sent"])})
+    used = used_rows(docs, start, end, n, derived={"sent_ts": lambda f: sent_ts(f["time_sent"])},
+                     typed=typed)
     return (used.select(F.col("sent_ts").alias("time_sent"), "polarity", "subjectivity")
             .where(F.col("time_sent").isNotNull())
             .orderBy("time_sent"))
@@ -166,7 +182,7 @@ FEED_COLUMNS = ["summary", "to", "from", "message", "time_sent", "polarity", "su
 
 
 def summary_feed(docs: DataFrame, start, end, n: int = DEFAULT_N,
-                 filters: Iterable[tuple[str, str, object]] = ()) -> DataFrame:
+                 filters: Iterable[tuple[str, str, object]] = (), typed: bool = False) -> DataFrame:
     """position + the feed's seven columns, newest sent day first.
 
     ``position`` numbers the rows by sent day descending (nulls last), then
@@ -176,7 +192,7 @@ def summary_feed(docs: DataFrame, start, end, n: int = DEFAULT_N,
     if n is None or n < 1:
         raise ValueError("the summary feed needs a row cap n >= 1")
     used = used_rows(docs, start, end, n, filters,
-                     derived={"sent_day": lambda f: sent_day(f["time_sent"])})
+                     derived={"sent_day": lambda f: sent_day(f["time_sent"])}, typed=typed)
     shaped = used.select("ingest_ts", "mail_id", "summary", "to", "from", "message",
                          F.col("sent_day").alias("time_sent"), "polarity", "subjectivity")
     order = Window.orderBy(F.col("time_sent").desc_nulls_last(), F.col("to").asc_nulls_last(),

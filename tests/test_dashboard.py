@@ -79,3 +79,27 @@ def test_panels_cut_with_top_k_not_a_global_sort(spark, sf001, panel):
     plan = getattr(reports, panel)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert "rangepartitioning" not in plan
+
+
+def test_panels_on_typed_store_match_raw_documents(spark, sf001):
+    import datetime as dt
+
+    from mailsift.plans import ingest, reports
+    ingest.summary_record_parse(spark, sf001)
+    from mailsift.session import job_dir
+    typed = spark.read.parquet(job_dir(spark, "typed_store", sf001) + "/documents")
+    raw = spark.read.parquet(f"{sf001}/summary_docs.parquet")
+    start, end = reports.SAVED_RANGE
+    for panel in (dashboard.sentiment_by_sender, dashboard.sentiment_timeseries,
+                  dashboard.sender_trend_diff):
+        a = panel(raw, start, end, 500)
+        b = panel(typed, start, end, 500, typed=True)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    now = dt.datetime(2024, 12, 31, tzinfo=dt.timezone.utc)
+    a = dashboard.summary_feed(raw, now - dt.timedelta(days=30), now, 500, [("to", "=", "help@corp.example")])
+    b = dashboard.summary_feed(typed, now - dt.timedelta(days=30), now, 500, [("to", "=", "help@corp.example")],
+                               typed=True)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    plan = dashboard.sentiment_by_sender(typed, start, end, 500, typed=True)._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ingest_date" in plan and "message" not in plan.split("ReadSchema")[1][:200]

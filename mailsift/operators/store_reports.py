@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mailsift.functions.addresses import mailbox_address
-from mailsift.functions.dates import seconds_between, sent_ts
+from mailsift.functions.dates import seconds_between, sent_day, sent_ts
 
 TEMPLATE_TIME = "%{[x-received][1]}"
 
@@ -137,7 +137,6 @@ def sent_time_quality(parsed: DataFrame) -> DataFrame:
 
 
 def distinct_sent_times(parsed: DataFrame) -> DataFrame:
-    from mailsift.functions.dates import sent_day
     return (parsed.where(F.col("time_sent").isNotNull()).select("time_sent").distinct()
             .select("time_sent", sent_ts(F.col("time_sent")).alias("sent_ts"),
                     sent_day(F.col("time_sent")).alias("sent_day")))

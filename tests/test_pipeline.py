@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +10,6 @@ from mailsift.functions.records import parse_mail_records
 from mailsift.operators import dedup
 from mailsift.plans import enrich, ingest, labels, streams
 from mailsift.plans.enrich import enrich_mails, word_lists
-from mailsift.sources import store
 from mailsift.sources.tables import read_table, read_table_stream
 from mailsift.streaming import AVAILABLE_NOW
 from mailsift.streaming.store_streams import sender_sentiment_live, latest_snapshot, with_means

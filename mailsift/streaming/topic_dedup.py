@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from mailsift.session import ship_by_value
+from mailsift.streaming.publish import earliest_row
 from mailsift.streaming import EVERY_30_SECONDS
 
 ship_by_value(__name__)
@@ -37,12 +38,16 @@ COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
 
 
 def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists or rows.empty:
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    first = earliest_row(batches, ["topic_partition", "topic_offset"])
+    if first is None:
         return
-    first = rows.sort_values(["topic_partition", "topic_offset"], kind="stable").head(1)
     state.update((True,))
-    yield first[COLUMNS]
+    yield first[COLUMNS].to_frame().T.astype({"topic_partition": "int32", "topic_offset": "int64",
+                                              "record_key": "int64"})
 
 
 def drop_resent(records: DataFrame) -> DataFrame:

@@ -87,3 +87,23 @@ def top_phrases(text: str, stops: set[str], k: int = 2):
 def summary(text: str, stops: set[str]) -> str:
     top, ordered = top_phrases(text, stops)
     return "".join(ordered[:2])
+
+
+def lexicon_scores(text: str, words: dict, intens: dict, negs: set) -> tuple[float, float]:
+    toks = TOKEN.findall(text.lower().replace("n't", " not"))
+    hits = []
+    for i, t in enumerate(toks):
+        if t not in words:
+            continue
+        p, s = words[t]
+        prev1 = toks[i - 1] if i >= 1 else None
+        prev2 = toks[i - 2] if i >= 2 else None
+        if prev1 in intens:
+            p, s = p * intens[prev1], s * intens[prev1]
+        p, s = max(-1.0, min(1.0, p)), max(0.0, min(1.0, s))
+        if prev1 in negs or (prev1 in intens and prev2 in negs):
+            p *= -0.5
+        hits.append((p, s))
+    if not hits:
+        return 0.0, 0.0
+    return sum(h[0] for h in hits) / len(hits), sum(h[1] for h in hits) / len(hits)

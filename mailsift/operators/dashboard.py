@@ -124,21 +124,25 @@ def used_rows(docs: DataFrame, start, end, n: int | None = DEFAULT_N,
     return latest_n(parsed, n)
 
 
-def _sender_groups(used: DataFrame) -> DataFrame:
+def _sender_groups(used: DataFrame, newest: bool = False) -> DataFrame:
     order_key = F.struct("ingest_ts", "mail_id")
+    pick = F.max_by if newest else F.min_by
     return used.groupBy("from").agg(
         F.avg("polarity").alias("polarity_mean"),
         F.avg("subjectivity").alias("subjectivity_mean"),
-        F.min_by("summary", F.when(F.col("summary").isNotNull(), order_key)).alias("summary_last"),
+        pick("summary", F.when(F.col("summary").isNotNull(), order_key)).alias("summary_last"),
         F.max(order_key).alias("newest"),
         F.count(F.lit(1)).alias("mails"),
     )
 
 
 def sentiment_by_sender(docs: DataFrame, start, end, n: int | None = DEFAULT_N,
-                        typed: bool = False) -> DataFrame:
-    """from, polarity_mean, subjectivity_mean, summary_last over the used rows."""
-    return _sender_groups(used_rows(docs, start, end, n, typed=typed)).select(
+                        typed: bool = False, newest: bool = False) -> DataFrame:
+    """from, polarity_mean, subjectivity_mean, summary_last over the used rows.
+
+    ``summary_last`` is, as in the panel's newest-first frame, the summary of
+    the sender's oldest used row; ``newest=True`` takes the newest instead."""
+    return _sender_groups(used_rows(docs, start, end, n, typed=typed), newest).select(
         "from", "polarity_mean", "subjectivity_mean", "summary_last")
 
 

@@ -42,6 +42,12 @@ def test_sentiment_by_sender_and_legends(spark):
     assert (round(mean.polarity_mean, 6), round(mean.subjectivity_mean, 6)) == (0.125, 0.525)
 
 
+def test_newest_summary_option(spark):
+    got = {r["from"]: r.summary_last
+           for r in dashboard.sentiment_by_sender(store(spark, ROWS), None, None, 500, newest=True).collect()}
+    assert got == {"a": "A3", "b": "B1", "c": "C1"}
+
+
 def test_null_times_drop_after_the_cut(spark):
     series = dashboard.sentiment_timeseries(store(spark, ROWS), None, None, 2).collect()
     assert [(r.polarity, r.subjectivity) for r in series] == [(0.0, 0.1)]

@@ -120,3 +120,27 @@ def test_polarity_classifier_beats_majority(spark, sf001):
     assert q.accuracy > q.majority_share
     again = labels.polarity_classifier(spark, sf001)
     assert preds.select("mail_id", "predicted").exceptAll(again.select("mail_id", "predicted")).count() == 0
+
+
+def test_enrich_stream_restart_neither_repeats_nor_loses(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from mailsift.streaming.enrich_stream import enrich_stream
+    stops, lexicon = word_lists(spark, sf001)
+    topic = read_table(spark, sf001, "mail_topic")
+    landing = f"{scratch}/topic_in"
+    topic.where(F.col("topic_offset") % 2 == 0).write.parquet(f"{landing}/part=a")
+    source = spark.readStream.schema(topic.schema).option("recursiveFileLookup", "true").parquet(landing)
+    out, ck = f"{scratch}/summary", f"{scratch}/ck"
+    q = enrich_stream(source, stops, lexicon, out, f"{scratch}/q", ck, AVAILABLE_NOW, console=False)
+    q.awaitTermination()
+    first = spark.read.parquet(out).count()
+    topic.where(F.col("topic_offset") % 2 == 1).write.parquet(f"{landing}/part=b")
+    source = spark.readStream.schema(topic.schema).option("recursiveFileLookup", "true").parquet(landing)
+    q = enrich_stream(source, stops, lexicon, out, f"{scratch}/q", ck, AVAILABLE_NOW, console=False)
+    q.awaitTermination()
+    result = spark.read.parquet(out)
+    n_good = topic.count() - 1
+    assert 0 < first < n_good
+    assert result.count() == n_good
+    assert result.select("topic_partition", "topic_offset").distinct().count() == n_good

@@ -27,7 +27,8 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             sig = inspect.signature(fn)
             if (fn.__module__ == module.__name__ and not name.startswith("_")
-                    and list(sig.parameters) == ["spark", "tables_dir"]
+                    and [k for k, v in sig.parameters.items()
+                         if v.default is inspect.Parameter.empty] == ["spark", "tables_dir"]
                     and sig.return_annotation in ("DataFrame", DataFrame)):
                 found[name] = fn
     return found

@@ -36,3 +36,12 @@ def test_newest_summary_is_one_partial_aggregate(spark, sf001):
     plan = plan_of(reports.sender_newest_summary(spark, sf001))
     assert "partial_min" in plan
     assert "Window" not in plan
+
+
+def test_spread_only_when_under_parallel(spark):
+    from mailsift.operators.text_analytics import ensure_parallel
+    target = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert ensure_parallel(one).rdd.getNumPartitions() == target
+    wide = spark.range(100).repartition(target * 2)
+    assert ensure_parallel(wide) is wide

@@ -32,7 +32,7 @@ from .text_map import per_text
 LENGTH = 200
 ANCHOR = 64
 SEGMENT = 1 << 20        # string starts looked at together in a long document
-SHARD = 8 << 20          # bytes in one suffix array
+SHARD = 4 << 20          # bytes in one suffix array
 
 
 def anchors(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
@@ -238,9 +238,9 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
 
     def placed(content, body):
         keys, starts = anchors(content.encode(), length)
-        return body, len(content.encode()), keys.view(np.int64), starts
+        return body, len(content.encode()), keys.view(np.int64), starts.astype(np.int32)
 
-    found = per_text(documents, placed, "body binary, bytes long, anchors array<long>, starts array<long>", "id",
+    found = per_text(documents, placed, "body binary, bytes long, anchors array<long>, starts array<int>", "id",
                      more=("body",))
     found = work.save(found.withColumn("row", F.monotonically_increasing_id()), "anchors")
     bodies = work.save(found.groupBy("body").agg(F.min("row").alias("row"), F.count("*").alias("copies")), "bodies")
@@ -248,18 +248,19 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
     # Anchors that more than one place has, in one document of each text.
     places = found.join(bodies.select("row"), "row", "left_semi").select("row", F.explode(F.arrays_zip(
         "anchors", "starts", F.concat(F.slice("starts", 2, F.greatest(F.size("starts"), F.lit(1))),
-                                      F.array(F.col("bytes") - length + 1)).alias("next"))).alias("p")).select(
-        "row", F.col("p.anchors").alias("anchor"), F.col("p.starts").cast("int").alias("start"),
-        F.col("p.next").cast("int").alias("next"))
+                                      F.array((F.col("bytes") - length + 1).cast("int"))).alias("next"))).alias("p")).select(
+        "row", F.col("p.anchors").alias("anchor"), F.col("p.starts").alias("start"), F.col("p.next").alias("next"))
     repeated = places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     wanted = places.join(repeated, "anchor").groupBy("row").agg(F.collect_list(F.struct("anchor", "start", "next")).alias("at"))
     wanted = wanted.join(found.select("row", "id", "body"), "row")
-    texts = wanted.join(documents, wanted["id"].eqNullSafe(documents["id"]) & (wanted["body"] == documents["body"])).select(
-        "row", "text", "at")
+    wanted = wanted.select("row", "at", F.col("id").alias("owner"), "body")
+    # Texts are shuffled by their digest once, for this join and for the last one.
+    texts = documents.join(wanted.hint("shuffle_hash"), "body").select(
+        "row", "text", "at", F.col("id").eqNullSafe(F.col("owner")).alias("own"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for n in range(batch.num_rows):
+            for n in np.flatnonzero(batch.column(3).to_numpy(zero_copy_only=False)).tolist():    # one copy of each text
                 row, data = batch.column(0)[n].as_py(), batch.column(1)[n].as_py().encode()
                 at = batch.column(2)[n].values.flatten()
                 anchor, start, after = (c.to_numpy() for c in at)
@@ -271,12 +272,11 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
     spans = pieces.repartition("anchor").sortWithinPartitions("anchor", "piece").mapInArrow(
         lambda batches: compare_pieces(batches, length), "row long, first long, last long")
     spans = spans.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    marks = work.save(bodies.join(spans, "row", "left").where("copies > 1 or spans is not null").select(
-        "body", "copies", "spans"), "marks")
+    marks = bodies.join(spans, "row", "left").select("body", "copies", "spans").hint("shuffle_hash")
 
     def kept(content, copies, spans):
         data = content.encode()
-        if (copies or 0) > 1 and len(data) >= length:
+        if copies > 1 and len(data) >= length:
             return len(data), [{"start": 0, "end": len(data)}], b""
         removed, left, at = [], [], 0
         for first, last in sorted((s["first"], s["last"] + length) for s in spans or ()):
@@ -289,7 +289,7 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
             at = last
         return len(data), [{"start": a, "end": b} for a, b in removed], b"".join([*left, data[at:]])
 
-    return per_text(documents.join(marks, "body", "left"), kept,
+    return per_text(documents.join(marks, "body"), kept,
                     "n_bytes long, removed array<struct<start: long, end: long>>, kept binary", "id",
                     more=("copies", "spans")).withColumnRenamed("id", key)
 

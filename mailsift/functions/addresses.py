@@ -10,7 +10,6 @@ def mailbox_address(sender: Column) -> Column:
     """The text inside the last ``<...>`` pair, else the whole value; trimmed,
     lower-cased. Null when the result is null, empty or has no ``@``, so
     malformed senders form one group."""
-    inside = F.regexp_extract(sender, r"<([^<>]*)>[^<]*$", 1)
-    has_pair = sender.rlike(r"<[^<>]*>[^<]*$")
-    addr = F.lower(F.trim(F.when(has_pair, inside).otherwise(sender)))
+    inside = F.regexp_extract(sender, r"(?s)^.*<([^>]*)>", 1)
+    addr = F.lower(F.btrim(F.when(sender.rlike(r"<[^>]*>"), inside).otherwise(sender), F.lit(" \t\r\n")))
     return F.when(addr.contains("@"), addr)

@@ -38,10 +38,6 @@ SUMMARY_TOPIC_SCHEMA = T.StructType(
     + [T.StructField("polarity", T.FloatType()), T.StructField("subjectivity", T.FloatType())])
 
 
-def _with_corrupt(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-
-
 def json_object_fields(text: Column, schema: T.StructType) -> list[Column]:
     """One column per field of ``schema`` plus ``corrupt_record``.
 
@@ -51,12 +47,14 @@ def json_object_fields(text: Column, schema: T.StructType) -> list[Column]:
     the shared ``from_json`` once per row, and a single projection above a
     newest-n cut is planned as one top-k that parses only the surviving
     rows."""
-    parsed = F.from_json(text, _with_corrupt(schema),
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    bad = parsed[CORRUPT].isNotNull()
-    fields = [F.when(bad, F.lit(None).cast(f.dataType)).otherwise(parsed[f.name]).alias(f.name)
+    # As the only element of an array, an object can have nothing before or after it.
+    # Fields are read as text, so that one unreadable score leaves the others alone.
+    as_text = T.ArrayType(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), as_text, {"allowSingleQuotes": "false"})
+    record = F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+    fields = [(record[f.name] if f.dataType == T.StringType() else record[f.name].try_cast(f.dataType)).alias(f.name)
               for f in schema.fields]
-    return fields + [F.when(bad, text).alias(CORRUPT)]
+    return fields + [F.when(record.isNull(), text).alias(CORRUPT)]
 
 
 def parse_json_object(text: Column, schema: T.StructType) -> Column:

@@ -1,8 +1,8 @@
 """Small fixed word lists (stop words, sentiment lexicon) as plan literals.
 
-Word lists are tiny lookup tables that do not grow with the mail volume.
-They are aggregated on Spark, then brought to the driver once, behind a hard
-size check, and embedded in expressions as literal arrays and maps, so every
+Word lists are fixed lookup tables of about a hundred rows that do not grow with
+the mail volume, so they are read whole: aggregated on Spark, brought to the
+driver once, and embedded in expressions as literal arrays and maps, so every
 executor gets them with the task and no join or broadcast is needed per row.
 """
 
@@ -11,35 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on entries a word list may have before we refuse to inline it.
-MAX_WORDLIST_ENTRIES = 50_000
-
 
 def norm_word(c):
     """Words are matched trimmed and lower-cased."""
     return F.lower(F.trim(c))
 
 
-def collect_bounded(df: DataFrame, max_rows: int = MAX_WORDLIST_ENTRIES) -> list:
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"word list has more than {max_rows} entries; too large to inline")
-    return rows
-
-
 def stop_word_list(stop_words: DataFrame, lang: str | None = None) -> list[str]:
     """Distinct stop words, trimmed and lower-cased, optionally of one language."""
     df = stop_words
     if lang is not None:
         df = df.where(F.col("lang") == lang)
     words = df.select(norm_word(F.col("word")).alias("w")).where(F.col("w").isNotNull()).distinct()
-    return sorted(r.w for r in collect_bounded(words))
+    return sorted(r.w for r in words.collect())
 
 
 def stop_words_by_lang(stop_words: DataFrame) -> dict[str, list[str]]:
-    rows = collect_bounded(
-        stop_words.select(F.col("lang"), norm_word(F.col("word")).alias("w"))
-        .where(F.col("w").isNotNull() & F.col("lang").isNotNull()).distinct())
+    rows = (stop_words.select(F.col("lang"), norm_word(F.col("word")).alias("w"))
+            .where(F.col("w").isNotNull() & F.col("lang").isNotNull()).distinct().collect())
     out: dict[str, list[str]] = {}
     for r in rows:
         out.setdefault(r.lang, []).append(r.w)
@@ -66,14 +55,12 @@ class Lexicon:
     def from_table(cls, lexicon: DataFrame) -> "Lexicon":
         lx = lexicon.select(norm_word(F.col("word")).alias("w"), "role", "polarity",
                             "subjectivity", "intensity").where(F.col("w").isNotNull())
-        words = collect_bounded(
-            lx.where(F.col("role") == "word").groupBy("w")
-            .agg(F.coalesce(F.avg("polarity"), F.lit(0.0)).alias("p"),
-                 F.coalesce(F.avg("subjectivity"), F.lit(0.0)).alias("s")))
-        intens = collect_bounded(
-            lx.where(F.col("role") == "intensifier").groupBy("w")
-            .agg(F.avg("intensity").alias("f")).where(F.col("f").isNotNull()))
-        negs = collect_bounded(lx.where(F.col("role") == "negator").select("w").distinct())
+        words = (lx.where(F.col("role") == "word").groupBy("w")
+                 .agg(F.coalesce(F.avg("polarity"), F.lit(0.0)).alias("p"),
+                      F.coalesce(F.avg("subjectivity"), F.lit(0.0)).alias("s")).collect())
+        intens = (lx.where(F.col("role") == "intensifier").groupBy("w")
+                  .agg(F.avg("intensity").alias("f")).where(F.col("f").isNotNull()).collect())
+        negs = lx.where(F.col("role") == "negator").select("w").distinct().collect()
         return cls({r.w: (float(r.p), float(r.s)) for r in words},
                    {r.w: float(r.f) for r in intens},
                    {r.w for r in negs})

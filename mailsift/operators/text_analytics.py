@@ -177,12 +177,6 @@ def cooccurrence_edges(seqs: DataFrame) -> DataFrame:
             .groupBy("a", "b").agg(F.count(F.lit(1)).cast("double").alias("w")))
 
 
-# Largest vocabulary whose rank vector (word, rank) is broadcast to every
-# task per iteration; beyond it ranks and edges are joined partition-wise.
-MAX_BROADCAST_NODES = 1_000_000
-EDGES_PER_PARTITION = 2_000_000
-
-
 def corpus_pagerank(seqs: DataFrame, checkpoint_every: int = 5,
                     partitions: int | None = None) -> DataFrame:
     """Weighted PageRank over one co-occurrence graph of all sentences.
@@ -194,10 +188,8 @@ def corpus_pagerank(seqs: DataFrame, checkpoint_every: int = 5,
     sums it per target (one shuffle of partial sums), then adds the rank of
     nodes without edges spread evenly (a scalar per iteration).
 
-    The node count is known before iterating. When it is at most
-    MAX_BROADCAST_NODES the rank vector is broadcast to the edge partitions;
-    otherwise ranks are hash-partitioned like the edges and joined
-    partition-wise. Lineage is cut with reliable checkpoints every
+    ``partitions`` (the session's shuffle partitions if not given) is the number
+    of parts of edges and ranks. Lineage is cut with reliable checkpoints every
     ``checkpoint_every`` iterations, so a lost executor recomputes at most
     that many iterations.
     """
@@ -205,30 +197,21 @@ def corpus_pagerank(seqs: DataFrame, checkpoint_every: int = 5,
     nodes = seqs.select(F.explode("seq").alias("node")).distinct()
     edges = cooccurrence_edges(seqs).persist()
     if partitions is None:
-        # Size the loop's partitions by the graph, not the corpus: about
-        # EDGES_PER_PARTITION directed edges per task, at most the session's
-        # shuffle partitions.
-        cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        partitions = max(1, min(cap, -(-2 * edges.count() // EDGES_PER_PARTITION)))
-    parts = partitions
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     directed = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w").unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), "w"))
     out_w = directed.groupBy("src").agg(F.sum("w").alias("out_w"))
     links = (directed.join(out_w, "src")
              .select("src", "dst", (F.col("w") / F.col("out_w")).alias("share"))
-             .repartition(parts, "src").checkpoint())
+             .repartition(partitions, "src").checkpoint())
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
     base = (nodes.join(has_out, "node", "left")
             .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-            .repartition(parts, "node").checkpoint())
+            .repartition(partitions, "node").checkpoint())
     n = base.count()
     edges.unpersist()
     if n == 0:
         return base.select("node", F.lit(0.0).alias("rank"))
-    small = n <= MAX_BROADCAST_NODES
-
-    def pin(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
 
     ranks = base.select("node", "has_out", F.lit(1.0 / n).alias("rank")).persist()
 
@@ -238,9 +221,9 @@ def corpus_pagerank(seqs: DataFrame, checkpoint_every: int = 5,
 
     dangling = dangling_mass(ranks)
     for it in range(ITERATIONS):
-        flow = (links.join(pin(ranks.select(F.col("node").alias("src"), "rank")), "src")
+        flow = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                 .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("flow")))
-        new = (base.join(pin(flow.withColumnRenamed("dst", "node")), "node", "left")
+        new = (base.join(flow.withColumnRenamed("dst", "node"), "node", "left")
                .select("node", "has_out",
                        (F.lit((1.0 - DAMPING) / n)
                         + F.lit(DAMPING) * (F.coalesce("flow", F.lit(0.0)) + F.lit(dangling / n)))

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions.records import parse_summary_docs
-from mailsift.functions.wordlists import (Lexicon, collect_bounded, norm_word, stop_word_list,
-                                          stop_words_by_lang)
+from mailsift.functions.wordlists import (Lexicon, norm_word, stop_word_list, stop_words_by_lang)
 from mailsift.operators import classifiers, dedup, labels
 from mailsift.session import job_dir
 from mailsift.sources.tables import read_table
@@ -44,16 +43,16 @@ def stored_sentiment_vs_labels(spark: SparkSession, tables_dir: str) -> DataFram
 def lexicon_induction(spark: SparkSession, tables_dir: str) -> DataFrame:
     majority = labels.majority_label(_ratings(spark, tables_dir), "polarity_label")
     stops = stop_word_list(read_table(spark, tables_dir, "stop_words"))
-    lex_words = [r.w for r in collect_bounded(
-        read_table(spark, tables_dir, "sentiment_lexicon")
-        .select(norm_word(F.col("word")).alias("w")).where(F.col("w").isNotNull()).distinct())]
+    lex_words = [r.w for r in read_table(spark, tables_dir, "sentiment_lexicon")
+                 .select(norm_word(F.col("word")).alias("w")).where(F.col("w").isNotNull()).distinct().collect()]
     labeled = majority.where(F.col("label").isNotNull())
     return labels.lexicon_induction(labeled, _first_parsed(spark, tables_dir, labeled), stops,
                                     lex_words)
 
 
 def _classify(spark: SparkSession, tables_dir: str, label_col: str, classes: list, name: str,
-              use_stops: bool = True, use_sentiment: bool = True, use_terms: bool = False):
+              use_stops: bool = True, use_sentiment: bool = True, use_terms: bool = False,
+              campaign: bool = False):
     stops = stop_words_by_lang(read_table(spark, tables_dir, "stop_words"))
     lexicon = Lexicon.from_table(read_table(spark, tables_dir, "sentiment_lexicon"))
     mails = _first_parsed(spark, tables_dir).where(F.col("message").isNotNull()).select(
@@ -61,7 +60,10 @@ def _classify(spark: SparkSession, tables_dir: str, label_col: str, classes: lis
     features = classifiers.body_features(mails, stops, lexicon).persist()
     numeric = (([f"stop_{lg}" for lg in sorted(stops)] if use_stops else [])
                + (classifiers.NUMERIC_FEATURES if use_sentiment else []))
-    majority = labels.majority_label(_ratings(spark, tables_dir), label_col)
+    ratings = _ratings(spark, tables_dir)
+    if campaign:
+        ratings = ratings.unionByName(read_table(spark, tables_dir, "campaign_ratings"))
+    majority = labels.majority_label(ratings, label_col)
     out = job_dir(spark, f"{name}_model", tables_dir)
     _, predictions = classifiers.train_and_predict(features, majority, classes, f"{out}/model",
                                                    numeric, use_terms)
@@ -79,7 +81,7 @@ def polarity_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def subjectivity_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    preds = _classify(spark, tables_dir, "subjective", [False, True], "subjectivity")
+    preds = _classify(spark, tables_dir, "subjective", [False, True], "subjectivity", campaign=True)
     return preds.select("mail_id", F.col("predicted").cast("boolean").alias("subjective"),
                         F.col("probs")[1].alias("probability"))
 

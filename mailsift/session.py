@@ -78,13 +78,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Output folder of ``job`` for one input folder within this application.
+    """Output folder of ``job`` for one input folder.
 
-    The folder depends on the input location, so runs over different inputs
-    never share a sink or a streaming checkpoint, and on the Spark application,
-    so a rerun within the application resumes from its checkpoint while a new
-    deployment starts from a clean folder.
+    It depends only on the job and the input location: after a restart, in a new
+    Spark application too, a job finds its checkpoint and its earlier output. For a
+    clean start, name another ``spark.checkpoint.dir``.
     """
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    app = spark.sparkContext.applicationId
-    return f"{checkpoint_root(spark)}/mailsift/{app}/{job}/{digest}"
+    return f"{checkpoint_root(spark)}/mailsift/{job}/{digest}"

@@ -165,11 +165,10 @@ def near_duplicates(documents: DataFrame, size: int = 5, similarity: int = 80, k
     candidates = work.save(connect(members, "bands", matrix, lambda m, i, j: (m[j] == m[i]).sum(1) > 1), "candidates")
     groups = work.save(connected_components(candidates), "groups")
 
-    # Links: the same groups, compared on their full sets. The groups grow with the
-    # corpus, so they meet their texts in a shuffle at every size.
+    # Links: the same groups, compared on their full sets.
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     texts = documents.select(F.col(key).alias("node"), F.col(text).alias("text"))
-    members = texts.join(groups.join(sizes, "component").hint("shuffle_hash"), "node").select(
+    members = texts.join(groups.join(sizes, "component"), "node").select(
         F.col("component").alias("grp"), F.col("node").alias("id"), "size", "text")
 
     def sets(content):

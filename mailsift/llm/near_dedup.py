@@ -155,9 +155,11 @@ def near_duplicates(documents: DataFrame, size: int = 5, similarity: int = 80, k
     sketches = known.join(first, ["set", "id"], "left_semi").dropDuplicates(["set"]).select("id", "bands")
 
     # Candidates: documents that agree in a band, if they agree in another one as well.
+    # Half of each band's hash is enough for the second, and halves what is shuffled.
+    halves = sketches.select("id", F.transform("bands", lambda b: F.shiftright(b, 32).cast("int")).alias("bands"))
     agreed = sketches.select("id", F.explode("bands").alias("grp"))
     shared = agreed.groupBy("grp").agg(F.count("*").alias("size")).where("size > 1")
-    members = agreed.join(shared, "grp").join(sketches, "id").select("grp", "id", "size", "bands")
+    members = agreed.join(shared, "grp").join(halves, "id").select("grp", "id", "size", "bands")
 
     def matrix(content):
         return content.flatten().to_numpy(zero_copy_only=False).reshape(len(content), -1)

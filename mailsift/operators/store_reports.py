@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from mailsift.functions.addresses import mailbox_address
 from mailsift.functions.dates import seconds_between, sent_day, sent_ts
+from mailsift.functions.text import is_kept, stop_array, tokenize
 
 TEMPLATE_TIME = "%{[x-received][1]}"
 
@@ -168,9 +169,46 @@ def summary_regex_search(parsed: DataFrame, pattern: str = SEARCH_TERM_PATTERN)
 
 
 def new_senders_by_month(parsed: DataFrame) -> DataFrame:
-    senders = parsed.where(F.col("from").isNotNull())
-    first = (senders.groupBy("from").agg(utc_month(F.min("ingest_ts")).alias("month"))
-             .groupBy("month").agg(F.count(F.lit(1)).alias("new_senders")))
-    active = (senders.groupBy(utc_month(F.col("ingest_ts")).alias("month"))
-              .agg(F.countDistinct("from").alias("active_senders")))
-    return first.join(active, "month", "inner")
+    """Per month with new senders: new and active senders. The store is read
+    once; the window runs over one row per sender and month."""
+    months = (parsed.where(F.col("from").isNotNull())
+              .groupBy("from", utc_month(F.col("ingest_ts")).alias("month")).agg(F.lit(1).alias("one")))
+    first = F.min("month").over(Window.partitionBy("from")) == F.col("month")
+    return (months.select("month", first.alias("first")).groupBy("month")
+            .agg(F.count_if("first").alias("new_senders"), F.count(F.lit(1)).alias("active_senders"))
+            .where(F.col("new_senders") > 0))
+
+
+ADDRESS_PATTERN = r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}.-]+"
+
+
+def recipient_daily_digest(first_copies: DataFrame) -> DataFrame:
+    """One message per recipient and UTC day with the summaries of the mails
+    they got, oldest first. Mails without a summary or an address are left out."""
+    recipients = F.transform(F.regexp_extract_all("to", F.lit(ADDRESS_PATTERN), 0), lambda a: F.lower(a))
+    entry = F.concat(F.coalesce("from", F.lit("")), F.lit(": "), "summary")
+    sent = first_copies.where(F.col("summary") != "").select(
+        F.explode(F.array_distinct(recipients)).alias("recipient"), utc_day(F.col("ingest_ts")).alias("day"),
+        F.struct("ingest_ts", "mail_id", entry.alias("entry")).alias("mail"))
+    entries = F.transform(F.array_sort(F.collect_list("mail")), lambda m: m["entry"])
+    return sent.groupBy("recipient", "day").agg(
+        F.lit("SUMMARY").alias("subject"), F.count(F.lit(1)).alias("mails"),
+        F.array_join(entries, "\n").alias("body"))
+
+
+def summary_coverage(parsed: DataFrame, stop_words: list[str]) -> DataFrame:
+    """Per sender and month: the mean share of a body's kept tokens that its
+    summary holds too. Bodies without kept tokens do not count."""
+    stops = stop_array(stop_words)
+
+    def kept(text: Column) -> Column:
+        return F.filter(tokenize(F.lower(text)), lambda t: is_kept(t, stops))
+
+    both = parsed.select("from", utc_month(F.col("ingest_ts")).alias("month"), kept(F.col("message")).alias("body"),
+                         kept(F.coalesce("summary", F.lit(""))).alias("brief"))
+    shared = both.withColumn("shared", F.array_intersect("body", "brief"))
+    covered = F.size(F.filter("body", lambda t: F.array_contains("shared", t))) / F.size("body")
+    return (shared.select("from", "month", F.when(F.size("body") > 0, covered).alias("coverage"))
+            .groupBy("from", "month")
+            .agg(F.count("coverage").alias("mails"), F.avg("coverage").alias("coverage_mean"))
+            .where(F.col("mails") > 0))

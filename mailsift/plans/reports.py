@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions.records import parse_summary_docs
-from mailsift.operators import approx, dashboard, dedup, store_reports
+from mailsift.functions.wordlists import stop_word_list
+from mailsift.operators import approx, conversations, dashboard, dedup, search, store_reports
+from mailsift.session import job_dir
 from mailsift.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -20,6 +22,7 @@ FEED_HOURS = 6
 # The filtered feed: a calendar year of ingest and two ad hoc filters.
 FILTERED_FEED_RANGE = (dt.datetime(2024, 1, 1, tzinfo=UTC),
                        dt.datetime(2024, 12, 31, 23, 59, 59, 999999, tzinfo=UTC))
+SEARCHES = ["fattura consegna", "printer problem", "contratto fornitore prezzo"]
 FILTERED_FEED_FILTERS = [("to", "=", "help@corp.example"), ("message", "!~", "(?i)fattura|invoice")]
 
 
@@ -137,10 +140,36 @@ def new_senders_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_reports.new_senders_by_month(_parsed(spark, tables_dir))
 
 
+def recipient_daily_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_reports.recipient_daily_digest(parse_summary_docs(dedup.first_copies(_docs(spark, tables_dir))))
+
+
+def summary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stops = stop_word_list(read_table(spark, tables_dir, "stop_words"))
+    return store_reports.summary_coverage(_parsed(spark, tables_dir), stops)
+
+
+def mail_search(spark: SparkSession, tables_dir: str, queries: list[str] = SEARCHES) -> DataFrame:
+    """Index the store's mails anew, then search them; ``search.search`` reuses the index."""
+    index = job_dir(spark, "word_index", tables_dir)
+    search.write_index(parse_summary_docs(dedup.first_copies(_docs(spark, tables_dir))), index)
+    return search.search(spark, index, queries)
+
+
 def store_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup.store_duplicate_report(_docs(spark, tables_dir))
 
 
+# Conversations -------------------------------------------------------------------
+
+def mail_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conversations.mail_threads(read_table(spark, tables_dir, "mail_headers"))
+
+
+def sender_reply_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conversations.reply_latency(read_table(spark, tables_dir, "mail_headers"))
+
+
 # Approximate statistics --------------------------------------------------------
 
 def distinct_senders_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

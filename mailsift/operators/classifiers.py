@@ -81,9 +81,10 @@ def train_and_predict(features: DataFrame, labels: DataFrame, classes: list, mod
     index = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(float(i)))])
     labeled = (features.join(labels.where(F.col("label").isNotNull()), "mail_id")
                .withColumn("label_index", F.element_at(index, F.col("label"))))
-    train = labeled.where(~is_held_out(F.col("mail_id")))
+    train = labeled.where(~is_held_out(F.col("mail_id"))).persist()
     family = "binomial" if len(classes) == 2 else "multinomial"
-    model = build_pipeline(numeric, "label_index", family, use_terms).fit(train.persist())
+    model = build_pipeline(numeric, "label_index", family, use_terms).fit(train)
+    train.unpersist()
     model.write().overwrite().save(model_path)
     scored = model.transform(features)
     back = F.array(*[F.lit(c) for c in classes])

@@ -12,6 +12,7 @@ from mailsift.functions.wordlists import (Lexicon, norm_word, stop_word_list, st
 from mailsift.operators import classifiers, dedup, labels
 from mailsift.session import job_dir
 from mailsift.sources.tables import read_table
+from mailsift.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -57,9 +58,12 @@ def _classify(spark: SparkSession, tables_dir: str, label_col: str, classes: lis
     lexicon = Lexicon.from_table(read_table(spark, tables_dir, "sentiment_lexicon"))
     mails = _first_parsed(spark, tables_dir).where(F.col("message").isNotNull()).select(
         "mail_id", "message")
-    features = classifiers.body_features(mails, stops, lexicon).persist()
     numeric = (([f"stop_{lg}" for lg in sorted(stops)] if use_stops else [])
                + (classifiers.NUMERIC_FEATURES if use_sentiment else []))
+    # Training and scoring read only the features, not the bodies they come from.
+    features = Workspace(spark, f"{name}-classifier").save(
+        classifiers.body_features(mails, stops, lexicon).select(
+            "mail_id", *numeric, *(["tokens"] if use_terms else [])), "features")
     ratings = _ratings(spark, tables_dir)
     if campaign:
         ratings = ratings.unionByName(read_table(spark, tables_dir, "campaign_ratings"))

@@ -122,6 +122,12 @@ def test_polarity_classifier_beats_majority(spark, sf001):
     assert preds.select("mail_id", "predicted").exceptAll(again.select("mail_id", "predicted")).count() == 0
 
 
+def test_subjectivity_classifier_beats_majority(spark, sf001):
+    labels.subjectivity_classifier(spark, sf001).count()
+    q = labels.held_out_report(spark, sf001, "subjectivity").first()
+    assert q.accuracy > q.majority_share
+
+
 def test_enrich_stream_restart_neither_repeats_nor_loses(spark, sf001, scratch):
     from pyspark.sql import functions as F
 

@@ -32,6 +32,7 @@ from .text_map import per_text
 BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
 BLOCK = 256              # members of a group compared with one another in one step
+SLOTS, PAGE = 1 << 26, 1 << 15      # bits of the filter before the text shuffle (8 MB at any input size), and of one row of it
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -130,6 +131,24 @@ def connect(members: DataFrame, payload: str, prepare: Callable, linked: Callabl
     return cells.mapInArrow(run, f"a {kind}, b {kind}")
 
 
+def likely_among(rows: DataFrame, key: str, ids: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in the only column of ``ids``.
+
+    No row with its key in ``ids`` is lost; a few others stay, so a join has to
+    follow, but it shuffles far less. The filter has one bit for each hash slot.
+    Its size is fixed: with many more ids than slots it lets nearly all rows pass.
+    """
+    def slot(column):
+        return F.pmod(F.xxhash64(column), F.lit(slots))
+
+    filled = ids.select(slot(ids.columns[0]).alias("slot")).groupBy(F.floor(F.col("slot") / PAGE).alias("page")).agg(
+        F.bitmap_construct_agg(F.col("slot") % PAGE).alias("bits"))
+    at = slot(key) % PAGE
+    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.withColumn("page", F.floor(slot(key) / PAGE)).join(F.broadcast(filled), "page").where(
+        F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def near_duplicates(documents: DataFrame, size: int = 5, similarity: int = 80, key: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id``: the least key reachable over links, itself included.
@@ -169,7 +188,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, similarity: int = 80, k
 
     # Links: the same groups, compared on their full sets.
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
-    texts = documents.select(F.col(key).alias("node"), F.col(text).alias("text"))
+    texts = likely_among(documents.select(F.col(key).alias("node"), F.col(text).alias("text")), "node",
+                         groups.select("node"))
     members = texts.join(groups.join(sizes, "component"), "node").select(
         F.col("component").alias("grp"), F.col("node").alias("id"), "size", "text")
 

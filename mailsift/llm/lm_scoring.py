@@ -4,8 +4,10 @@ A small network predicts every word from the two words on either side of it. The
 sum of the log probabilities that it gives to a document's words is the
 document's score (Salazar et al., 2020).
 
-The vocabulary holds the corpus's most frequent words; all others share hashed
-entries. Word counts and training cover all documents: each task trains on the
+The network knows the corpus's most frequent words; all others share hashed
+entries, and each of them has its share of the entry's probability by its count in
+the corpus. Counts of words that are not rare go to every task, those of all
+others stay in a table and are joined. Counts and training cover all documents: each task trains on the
 texts of its partition from the same start, and the word-weighted mean of the
 tasks' parameters, formed by Spark, is the model.
 """
@@ -27,35 +29,54 @@ from .text_map import SLICE, per_text
 CLASSES = 32                 # a word is predicted as one of 32 classes, then as one of its 32 words
 VOCABULARY = CLASSES * CLASSES
 FREQUENT = 768               # entries of single words; the rest are shared by hash
+SHARED = VOCABULARY - FREQUENT
+RARE = 500_000               # a word is rare if it is less than one in so many; at most so many are not
 AROUND = (-2, -1, 1, 2)
 HIDDEN = 8
 BATCH = 16384                # words of one step
-REMEMBERED = 500_000         # words whose entry a task keeps at hand
+REMEMBERED = 500_000         # rare words whose entry a task keeps at hand
+SPACE = r"[\x09-\x0d\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"     # what str.split() splits at
 
 
-class Entries(dict):
-    """Entry of each word. Words outside the list get a shared entry, remembered up to a bound."""
+class Places(dict):
+    """Place of each word: that in the list of known words or, after those, that of its shared entry.
+
+    Places of other words are remembered up to a bound.
+    """
+
+    def __init__(self, known: list[str]):
+        super().__init__((w, i) for i, w in enumerate(known))
+        self.known = len(known)
 
     def __missing__(self, word: str) -> int:
-        entry = FREQUENT + crc32(word.encode()) % (VOCABULARY - FREQUENT)
-        if len(self) < REMEMBERED:
-            self[word] = entry
-        return entry
+        place = self.known + crc32(word.encode()) % SHARED
+        if len(self) < self.known + REMEMBERED:
+            self[word] = place
+        return place
 
 
 class Vocabulary:
-    """The frequent words, and how often the corpus has each entry."""
+    """Words and their counts: ``known`` has those at hand, the most frequent first, and ``words`` all of them.
 
-    def __init__(self, frequent: list[str], counts: np.ndarray):
-        self.frequent, self.counts = frequent, counts
+    ``counts`` is how often the corpus has each entry, ``kinds`` how many words share it.
+    """
 
-    def entries(self) -> Entries:
-        return Entries((w, i) for i, w in enumerate(self.frequent))
+    def __init__(self, known: list[tuple[str, int]], counts: np.ndarray, kinds: np.ndarray, words: DataFrame):
+        self.known, self.counts, self.words = [w for w, _ in known], counts, words
+        own = min(FREQUENT, len(known))
+        shared = np.array([FREQUENT + crc32(w.encode()) % SHARED for w in self.known[own:]], np.int64)
+        #: Entry of each place.
+        self.entries = np.concatenate([np.arange(own), shared, np.arange(FREQUENT, VOCABULARY)])
+        # A word that was seen n times has n + 1 parts of its entry, and all unseen ones have one.
+        parts = np.zeros(len(self.entries))
+        parts[own:len(known)] = np.log1p([n for _, n in known[own:]])
+        parts[own:] -= np.log(counts + kinds + 1)[self.entries[own:]]
+        #: Log of each place's share of its entry; rare words lack the log of their own parts.
+        self.shares = parts
 
 
-def word_ids(text: str | None, entries: Entries) -> np.ndarray:
-    words = (text or "").lower().split()
-    return np.fromiter(map(entries.__getitem__, words), np.int64, len(words))
+def word_places(words: list[str], places: Places) -> np.ndarray:
+    return np.fromiter(map(places.__getitem__, words), np.int64, len(words))
 
 
 class Network:
@@ -133,33 +154,40 @@ def neighbours(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([line[at + k] for k in AROUND]), line[at]
 
 
-def count_words(documents: DataFrame, text: str) -> Vocabulary:
-    """Counts over all documents; of the words, only the most frequent reach the driver."""
+def count_words(documents: DataFrame, text: str, rare: int = RARE) -> Vocabulary:
+    """Counts over all documents; of the words, only those that are not rare reach the driver."""
     work = Workspace(documents.sparkSession, "word-counts")
-    words = documents.select(F.explode(F.split(F.lower(text), r"\s+")).alias("word")).where("word != ''")
-    words = work.save(words.groupBy("word").count(), "words")
-    top = words.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()
-    shared = words.groupBy((F.crc32("word") % (VOCABULARY - FREQUENT)).alias("entry")).agg(F.sum("count").alias("n"))
-    counts = np.zeros(VOCABULARY)
+    words = documents.select(F.explode(F.split(F.lower(text), SPACE)).alias("word")).where("word != ''")
+    words = work.save(words.groupBy("word").agg(F.count("*").alias("n")), "words")
+    top = [tuple(r) for r in words.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+    shared = words.groupBy((F.crc32("word") % SHARED).alias("entry")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
+    counts, kinds = np.zeros(VOCABULARY), np.zeros(VOCABULARY)
     for row in shared.collect():
-        counts[FREQUENT + row.entry] = row.n
-    for i, row in enumerate(top):
-        counts[i] = row["count"]
-        counts[FREQUENT + crc32(row.word.encode()) % (VOCABULARY - FREQUENT)] -= row["count"]
-    work.drop("words")
-    return Vocabulary([r.word for r in top], counts)
-
-
-def train(documents: DataFrame, text: str = "text", rate: float = 0.05) -> tuple[Vocabulary, Network]:
+        counts[FREQUENT + row.entry], kinds[FREQUENT + row.entry] = row.n, row.kinds
+    least = counts.sum() / rare
+    for i, (word, n) in enumerate(top):
+        entry = FREQUENT + crc32(word.encode()) % SHARED
+        counts[i] = n
+        counts[entry] -= n
+        kinds[entry] -= 1
+    own = {w for w, _ in top}
+    more = [tuple(r) for r in words.where(F.col("n") >= least).collect() if r.word not in own]
+    return Vocabulary(top + more, counts, kinds, words)
+
+
+def train(documents: DataFrame, text: str = "text", rate: float = 0.05, rare: int = RARE) -> tuple[Vocabulary, Network]:
     """One pass over all documents; without words, the network keeps its start."""
-    vocabulary = count_words(documents, text)
+    vocabulary = count_words(documents, text, rare)
+    counts, known, entries = vocabulary.counts, vocabulary.known[:FREQUENT], vocabulary.entries
+    entries = np.r_[entries[:len(known)], entries[-SHARED:]]
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, entries, words = Network(vocabulary.counts), vocabulary.entries(), 0
+        network, places, words = Network(counts), Places(known), 0
         seen = {k: np.full_like(v, 1e-3) for k, v in network.parts.items()}
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
-                near, ids = neighbours([word_ids(t, entries) for t in batch.column(0).slice(at, SLICE).to_pylist()])
+                near, ids = neighbours([entries[word_places((t or "").split(), places)]
+                                        for t in batch.column(0).slice(at, SLICE).to_pylist()])
                 for i in range(0, len(ids), BATCH):
                     _, slopes = network.log_probability(near[:, i:i + BATCH], ids[i:i + BATCH], slopes=True)
                     for name, slope in slopes.items():
@@ -171,9 +199,9 @@ def train(documents: DataFrame, text: str = "text", rate: float = 0.05) -> tuple
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * words),
                                               pa.array(np.full(len(flat), float(words)))], ["at", "total", "words"])
 
-    found = documents.select(text).mapInArrow(learn, "at long, total double, words double")
+    found = documents.select(F.lower(text)).mapInArrow(learn, "at long, total double, words double")
     rows = found.groupBy("at").agg((F.sum("total") / F.sum("words")).alias("mean")).collect()
-    network = Network(vocabulary.counts)
+    network = Network(counts)
     if rows:
         flat = np.zeros(len(rows), np.float32)
         flat[[r.at for r in rows]] = [r["mean"] for r in rows]
@@ -187,15 +215,27 @@ def score(documents: DataFrame, vocabulary: Vocabulary, network: Network, key: s
 
     Null and empty texts have no words, a sum of 0 and a null mean.
     """
-    entries = vocabulary.entries()
+    known, entries, shares = vocabulary.known, vocabulary.entries, vocabulary.shares
+    places = Places(known)
 
     def scored(content):
-        near, ids = neighbours([word_ids(content, entries)])
+        words = (content or "").split()
+        at = word_places(words, places)
+        near, ids = neighbours([entries[at]])
         total = sum(float(network.log_probability(near[:, i:i + BATCH], ids[i:i + BATCH]).sum())
                     for i in range(0, len(ids), BATCH))
-        return len(ids), total, total / len(ids) if len(ids) else None
-
-    return per_text(documents, scored, "n_words long, log_likelihood double, per_word double", key, text)
+        return len(ids), total + float(shares[at].sum()), [words[i] for i in np.flatnonzero(at >= places.known)]
+
+    work = Workspace(documents.sparkSession, "lm-scores")
+    rows = per_text(documents.withColumn(text, F.lower(text)), scored, "n_words long, total double, rare array<string>",
+                    key, text).withColumnRenamed(key, "id")
+    rows = work.save(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
+    parts = rows.select("row", F.explode("rare").alias("word")).join(vocabulary.words, "word").groupBy("row").agg(
+        F.sum(F.log1p("n")).alias("parts"))
+    total = F.col("total") + F.coalesce("parts", F.lit(0.0))
+    return rows.join(parts, "row", "left").select(
+        F.col("id").alias(key), "n_words", total.alias("log_likelihood"),
+        F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("per_word"))
 
 
 ship_by_value(__name__)

@@ -13,14 +13,22 @@ round and touches only suffixes that are still tied; Kasai's method then gives
 the common prefixes of neighbours, for all stretches of text in step. A shard too
 large for one array is cut, and the strings of its parts find each other by
 binary search.
+
+An anchor in a phrase that very many documents have can have more text around it
+than one task can hold. The text around such a crowded anchor is dealt by its
+content instead; what is left once is taken apart into its strings, which meet
+by their digests, so no task gathers an anchor's text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -225,12 +233,76 @@ def compare_pieces(batches: Iterator[pa.RecordBatch], length: int, most: int = S
     yield from flush()
 
 
-def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+SPANS = pa.schema([("row", pa.int64()), ("first", pa.int64()), ("last", pa.int64()), ("string", pa.binary())])
+
+
+def take_apart(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Strings of pieces sorted by anchor and content, each with its digest, to be compared elsewhere.
+
+    Of pieces with equal content only the first is taken apart; all are reported as
+    repeated, without a digest. Nothing but the last piece is held.
+    """
+    last, owner, made = None, None, []
+
+    def flush():
+        if made:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*made), SPANS)], schema=SPANS)
+            made.clear()
+
+    for batch in batches:
+        for anchor, piece, row, start in zip(*(c.to_pylist() for c in batch.columns)):
+            whole = len(piece) - length
+            if (anchor, piece) == last:
+                made += [(*owner, owner[1] + whole, None), (row, start, start + whole, None)]
+            else:
+                last, owner = (anchor, piece), (row, start)
+                made += [(row, start + i, start + i, blake2b(piece[i:i + length], digest_size=16).digest())
+                         for i in range(whole + 1)]
+            if len(made) >= 10_000:
+                yield from flush()
+        yield from flush()
+
+
+def compare_or_take_apart(batches: Iterator[pa.RecordBatch], length: int, most: int) -> Iterator[pa.RecordBatch]:
+    """``compare_pieces``, then ``take_apart`` for the pieces of crowded anchors (last column), which come last."""
+    batches, rest = iter(batches), []
+
+    def ordinary():
+        for batch in batches:
+            n = batch.num_rows - (pc.sum(batch.column(4)).as_py() or 0)
+            if n:
+                yield batch.slice(0, n).select([0, 1, 2, 3])
+            if n < batch.num_rows:
+                rest.append(batch.slice(n))
+                return
+
+    for made in compare_pieces(ordinary(), length, most):
+        yield pa.RecordBatch.from_arrays([*made.columns, pa.nulls(made.num_rows, pa.binary())], schema=SPANS)
+    yield from take_apart((b.select([0, 1, 2, 3]) for b in chain(rest, batches)), length)
+
+
+def equal_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by ``string``, those without one and those that have it in common with a neighbour."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if last is not None:           # what is reported twice does no harm
+            batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
+        strings, last = batch.column(3), batch.slice(batch.num_rows - 1)
+        same = pc.fill_null(pc.equal(strings[1:], strings[:-1]), False).to_numpy(zero_copy_only=False)
+        wanted = np.r_[False, same] | np.r_[same, False] | strings.is_null().to_numpy(zero_copy_only=False)
+        yield batch.select([0, 1, 2]).filter(pa.array(wanted, pa.bool_()))
+
+
+def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH,
+                      most: int = SHARD) -> DataFrame:
     """``key``, ``n_bytes``, ``removed`` (maximal byte spans: start, end) and ``kept`` (the bytes left).
 
     Each string of ``length`` bytes (``ANCHOR`` at least) that starts in two places of
     the corpus is removed from both. One row for each row of ``documents``. Null texts
-    count as empty. A repeated row is a copy like any other.
+    count as empty. A repeated row is a copy like any other. An anchor is crowded if
+    the text around it can have more than ``most`` bytes.
     """
     work = Workspace(documents.sparkSession, "repeated-passages")
     content = F.coalesce(F.col(text), F.lit(""))
@@ -250,8 +322,10 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
         "anchors", "starts", F.concat(F.slice("starts", 2, F.greatest(F.size("starts"), F.lit(1))),
                                       F.array((F.col("bytes") - length + 1).cast("int"))).alias("next"))).alias("p")).select(
         "row", F.col("p.anchors").alias("anchor"), F.col("p.starts").alias("start"), F.col("p.next").alias("next"))
-    repeated = places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    wanted = places.join(repeated, "anchor").groupBy("row").agg(F.collect_list(F.struct("anchor", "start", "next")).alias("at"))
+    repeated = places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select(
+        "anchor", (F.col("n") * (2 * length - ANCHOR) > most).alias("crowded"))
+    wanted = places.join(repeated, "anchor").groupBy("row").agg(F.collect_list(
+        F.struct("anchor", "start", "next", "crowded")).alias("at"))
     wanted = wanted.join(found.select("row", "id", "body"), "row")
     wanted = wanted.select("row", "at", F.col("id").alias("owner"), "body")
     # Texts are shuffled by their digest once, for this join and for the last one.
@@ -263,14 +337,18 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
             for n in np.flatnonzero(batch.column(3).to_numpy(zero_copy_only=False)).tolist():    # one copy of each text
                 row, data = batch.column(0)[n].as_py(), batch.column(1)[n].as_py().encode()
                 at = batch.column(2)[n].values.flatten()
-                anchor, start, after = (c.to_numpy() for c in at)
+                anchor, start, after = (c.to_numpy() for c in at[:3])
                 yield pa.RecordBatch.from_arrays([
                     pa.array(anchor), pa.array([data[a:b + length - 1] for a, b in zip(start.tolist(), after.tolist())]),
-                    pa.array(np.full(len(anchor), row)), pa.array(start.astype(np.int64))], ["anchor", "piece", "row", "start"])
-
-    pieces = texts.mapInArrow(cut, "anchor long, piece binary, row long, start long")
-    spans = pieces.repartition("anchor").sortWithinPartitions("anchor", "piece").mapInArrow(
-        lambda batches: compare_pieces(batches, length), "row long, first long, last long")
+                    pa.array(np.full(len(anchor), row)), pa.array(start.astype(np.int64)), at[3]],
+                    ["anchor", "piece", "row", "start", "crowded"])
+
+    pieces = texts.mapInArrow(cut, "anchor long, piece binary, row long, start long, crowded boolean")
+    pieces = pieces.repartition(F.when(F.col("crowded"), F.xxhash64("piece")).otherwise(F.col("anchor")))
+    spans = pieces.sortWithinPartitions("crowded", "anchor", "piece").mapInArrow(
+        lambda batches: compare_or_take_apart(batches, length, most), "row long, first long, last long, string binary")
+    spans = spans.repartition(F.when(F.col("string").isNull(), F.col("row")).otherwise(F.xxhash64("string")))
+    spans = spans.sortWithinPartitions("string").mapInArrow(equal_strings, "row long, first long, last long")
     spans = spans.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     marks = bodies.join(spans, "row", "left").select("body", "copies", "spans").hint("shuffle_hash")
 

@@ -8,7 +8,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from mailsift.llm.repeated_passages import Shard, compare_pieces, repeated_passages
+from mailsift.llm.repeated_passages import Shard, compare_or_take_apart, compare_pieces, repeated_passages
 
 from . import brute
 
@@ -67,3 +67,29 @@ def test_odd_rows(spark):
            for r in repeated_passages(table, length=100).collect()}
     assert got == brute.removed_bytes(docs, 100)
     assert repeated_passages(table.limit(0)).count() == 0
+
+
+def test_a_phrase_of_many_documents(spark):
+    rng = random.Random(9)
+    letters = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    phrase, longer = letters(90), letters(130)
+    docs = [(i, letters(80) + (longer if i % 3 else phrase) + letters(80)) for i in range(60)]
+    docs += [(60, docs[0][1][40:] + letters(30)), (61, letters(20) + docs[1][1][:200]), (62, docs[3][1])]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    got = {r.doc_id: (r.n_bytes, sum(s.end - s.start for s in r.removed), len(r.removed), bytes(r.kept))
+           for r in repeated_passages(table, length=100, most=1000).collect()}
+    assert got == brute.removed_bytes(docs, 100)
+
+
+def test_text_around_a_crowded_anchor_is_not_gathered():
+    taken = 0
+
+    def batches():
+        nonlocal taken
+        for taken in range(1, 51):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (
+                [7], [b"%04d the same phrase" % taken], [taken], [0], [True])], ["anchor", "piece", "row", "start", "crowded"])
+
+    for n, made in enumerate(compare_or_take_apart(batches(), 19, 100), 1):
+        assert taken == n and made.num_rows == 2 and set(made.column(0).to_pylist()) == {n}
+    assert taken == 50

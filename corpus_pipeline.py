@@ -31,9 +31,20 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near-duplicates."""
-    groups = near_dedup.near_duplicates(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    """Keep one row of each group of near-duplicates: that with the least id, or any one without an id if none has one.
+
+    Ids may be null or repeated, so rows are told apart by a number of their own.
+    """
+    work = Workspace(spark, "one-of-each")
+    rows = work.save(docs.withColumn("row_number", F.monotonically_increasing_id()), "rows")
+    groups = near_dedup.near_duplicates(rows, key="row_number")
+    copies = work.save(groups.where("row_number <> component_id").select("row_number", "component_id"), "copies")
+    members = copies.union(copies.select("component_id", "component_id").distinct())
+    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row_number")
+    kept = rows.select("row_number", "doc_id").join(members, "row_number").groupBy("component_id").agg(
+        F.min(order)["row_number"].alias("row_number"))
+    dropped = members.select("row_number").join(kept, "row_number", "left_anti")
+    return rows.join(dropped, "row_number", "left_anti").drop("row_number")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -35,3 +35,13 @@ def test_stages(spark, tables_root, name):
 
 def test_run(spark, tables_root):
     assert corpus_pipeline.run(spark, os.path.join(tables_root, "sf0.001")).count() > 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(5, text("a")), (5, text("a")), (2, text("a")), (7, text("b")), (7, text("b")), (None, text("c")),
+            (None, text("c")), (None, text("d")), (4, text("d")), (2, text("e")), (None, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()]
+    want = [(2, text("a")), (7, text("b")), (None, text("c")), (4, text("d")), (2, text("e")), (None, None), (8, "")]
+    assert sorted(got, key=str) == sorted(want, key=str)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from . import (decontaminate, line_dedup, lm_scoring, near_dedup, piece_tokenizer, quality_classifier, quality_rules,
-               repeated_passages, secret_scan, url_filter)
+               repeated_passages, secret_scan, source_mix, url_filter)
 
 #: The site policy: whole top-level domains blocked or allowed, with exceptions by host and language folder.
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -102,3 +102,8 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(listed(F.filter("secrets", lambda s: s["base"])), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that every document gives to a mix in which sources weigh 5, 2 and 1 in turn."""
+    return source_mix.mix_sources(read_table(spark, tables_dir, "documents"))

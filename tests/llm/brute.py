@@ -127,3 +127,68 @@ def base_secrets(text):
     found = [(m.start(), n, f"{kind}:{m.start()}:{m.end()}") for n, (kind, pattern, group, least) in enumerate(kinds)
              for m in re.finditer(pattern, text or "") if len(m[group]) >= least]
     return [x for _, _, x in sorted(found)]
+
+
+def spelling_variants(texts):
+    """Sorted (word, form, root, n, near words, n of form) by comparing words letter by letter."""
+    count = Counter(w.translate(UPPER) for t in texts for w in re.findall("[A-Za-zÀ-ÿ]+", t or ""))
+    count = {w: n for w, n in count.items() if len(w) >= 5 and n >= 3}
+    near, one_less = defaultdict(set), defaultdict(set)
+    for w in count:
+        for k in range(len(w) if len(w) < 1000 else 0):
+            less = w[:k] + w[k + 1:]
+            one_less[k, less].add(w)
+            if less in count:
+                near[w].add(less)
+                near[less].add(w)
+    for alike in one_less.values():
+        for w in alike:
+            near[w] |= alike - {w}
+    form = {w: min(near[w], key=lambda x: (-count[x], x), default=None) for w in count}
+    form = {w: f if f and count[f] >= 2 * count[w] else None for w, f in form.items()}
+
+    def root(w):
+        return root(form[w]) if form[w] else w
+
+    return sorted(((w, form[w], root(w), n, len(near[w]), count.get(form[w])) for w, n in count.items()), key=lambda r: r[0])
+
+
+def mix_targets(sizes, weights, most):
+    """{source: target}: shares by weight, cut at ``most`` times the size, the excess dealt out again."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
+    target, left, open_ = dict.fromkeys(sizes, 0.0), float(sum(sizes.values())), set(sizes)
+    while left > 1e-9 and open_:
+        whole = sum(weight[s] for s in open_)
+        for s in open_:
+            target[s] += left * weight[s] / whole
+        left = sum(max(0, target[s] - most * sizes[s]) for s in open_)
+        for s in list(open_):
+            if target[s] >= most * sizes[s]:
+                target[s] = float(most * sizes[s])
+                open_.remove(s)
+    return target
+
+
+def periodic_runs(w, least_words=6, least_repeats=4):
+    """Sorted (start, length, period) of all runs by trying every period."""
+    runs = {}
+    for period in range(1, len(w) // least_repeats + 1):
+        start = 0
+        while start + period < len(w):
+            end = start
+            while end + period < len(w) and w[end] == w[end + period]:
+                end += 1
+            length = end - start + period
+            if end > start and length >= max(least_words, least_repeats * period):
+                runs.setdefault((start, length), period)        # smaller periods come first
+            start = end + 1
+    return sorted((s, n, p) for (s, n), p in runs.items())
+
+
+def collapsed(text):
+    """Runs, and the words outside their repeats."""
+    w = words(text)
+    runs = periodic_runs(w)
+    gone = {i for s, n, p in runs for i in range(s + p, s + n)}
+    return runs, None if text is None else " ".join(x for i, x in enumerate(w) if i not in gone)

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 MAIL_FIELDS = ["to", "from", "message", "time_sent"]
 SUMMARY_FIELDS = MAIL_FIELDS + ["summary", "polarity", "subjectivity"]
 CORRUPT = "corrupt_record"
+SIZE = "size of the record"
 
 MAIL_RECORD_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in MAIL_FIELDS])
 
@@ -47,11 +48,14 @@ def json_object_fields(text: Column, schema: T.StructType) -> list[Column]:
     the shared ``from_json`` once per row, and a single projection above a
     newest-n cut is planned as one top-k that parses only the surviving
     rows."""
-    # As the only element of an array, an object can have nothing before or after it.
+    # The text is read as the first of two elements of an array; the second tells its length. Whatever
+    # stands before or after the object then spoils the array, ends it early or adds elements to it.
     # Fields are read as text, so that one unreadable score leaves the others alone.
-    as_text = T.ArrayType(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), as_text, {"allowSingleQuotes": "false"})
-    record = F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+    as_text = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in [*schema.names, SIZE]]))
+    size = F.octet_length(text).cast("string")
+    found = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{SIZE}":'), size, F.lit("}]")), as_text,
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    record = F.when((F.size(found) == 2) & (F.get(found, F.lit(1))[SIZE] == size), F.get(found, F.lit(0)))
     fields = [(record[f.name] if f.dataType == T.StringType() else record[f.name].try_cast(f.dataType)).alias(f.name)
               for f in schema.fields]
     return fields + [F.when(record.isNull(), text).alias(CORRUPT)]

@@ -19,7 +19,8 @@ from mailsift.streaming import AVAILABLE_NOW, store_streams
 
 def test_only_single_json_objects_are_records(spark):
     bad = ['{"to":"a"} x', '{"to":"a"}{"to":"b"}', '{"to":"a"},{"to":"b"}', "{'to':'a'}", "", "  ", "7", '"a"', "null",
-           '[{"to":"a"}]', '{"to":']
+           '[{"to":"a"}]', '{"to":', '{"to":"a"}]x', '{"to":"a"}]', '{"to":"a"},{}]', '{"to":"a"}]}', '{"polarity":NaN}',
+           '{"polarity":-Infinity}']
     good = {'{"to":"a","polarity":"0.5"}': ("a", 0.5), ' {"to":["a"],"polarity":"high"} ': ('["a"]', None),
             '{"polarity":1.0E-4}': (None, 1e-4), "{}": (None, None)}
     rows = spark.createDataFrame([(x,) for x in [*bad, *good, None]], "text string").select(

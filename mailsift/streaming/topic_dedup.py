@@ -21,7 +21,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from mailsift.session import ship_by_value
-from mailsift.streaming.publish import earliest_row
 from mailsift.streaming import EVERY_30_SECONDS
 
 ship_by_value(__name__)
@@ -37,6 +36,19 @@ SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
 COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
 
 
+def earliest_row(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.Series | None:
+    """The first row by ``order`` over a group's Arrow chunks, holding one
+    chunk at a time, so a record sent very often never sits whole in memory."""
+    best = None
+    for chunk in chunks:
+        if chunk.empty:
+            continue
+        cand = chunk.sort_values(order, kind="stable").iloc[0]
+        if best is None or tuple(cand[order]) < tuple(best[order]):
+            best = cand
+    return best
+
+
 def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.exists:
         for _ in batches:

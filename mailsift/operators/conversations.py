@@ -75,3 +75,23 @@ def reply_latency(headers: DataFrame) -> DataFrame:
         F.sum("n").alias("mails"), replied.alias("replied"),
         (F.sum(F.col("latency") * F.col("n")) / F.nullif(replied, F.lit(0))).alias("latency_mean"),
         F.min("latency").alias("latency_min"), F.max("latency").alias("latency_max"))
+
+
+def open_conversations(headers: DataFrame, team: str) -> DataFrame:
+    """Threads in which somebody outside the team wrote last: who, how many mails wait for an answer, and since when.
+
+    Addresses that end in ``team`` are the team's. Mails without a usable sender
+    hold threads together but are otherwise left out. What waits are the outside
+    mails after the team's last one, or all if the team never wrote.
+    """
+    work = Workspace(headers.sparkSession, "open-conversations")
+    senders = headers.dropDuplicates(["mail_id"]).select("mail_id", "sent_at", mailbox_address(F.col("from")).alias("address"))
+    mails = work.save(mail_threads(headers).select("thread_id", "mail_id", "position").join(
+        senders.where("address IS NOT NULL"), "mail_id"), "mails")
+    ours = F.col("address").endswith(team)
+    ends = mails.groupBy("thread_id").agg(
+        F.coalesce(F.max(F.when(ours, F.col("position"))), F.lit(0)).alias("answered"), F.max("position").alias("last"))
+    waiting = work.save(ends.where("last > answered").select("thread_id", "answered"), "waiting")
+    return mails.join(waiting, "thread_id").where("position > answered").groupBy("thread_id").agg(
+        F.max_by("address", "position").alias("from_address"), F.min_by("sent_at", "position").alias("waiting_since"),
+        F.count("*").alias("waiting_mails"))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.records import parse_summary_docs
 from mailsift.functions.wordlists import stop_word_list
-from mailsift.operators import approx, conversations, dashboard, dedup, search, store_reports
+from mailsift.operators import (approx, conversations, dashboard, dedup, overview, privacy, search, sender_shifts,
+                                store_reports)
 from mailsift.session import job_dir
 from mailsift.sources.tables import read_table
 
@@ -22,6 +23,9 @@ FEED_HOURS = 6
 # The filtered feed: a calendar year of ingest and two ad hoc filters.
 FILTERED_FEED_RANGE = (dt.datetime(2024, 1, 1, tzinfo=UTC),
                        dt.datetime(2024, 12, 31, 23, 59, 59, 999999, tzinfo=UTC))
+# Addresses of the team end like this; people who asked for the mails that name them.
+TEAM = "@corp.example"
+REQUESTED = ["noemi@corp.example", "ilva.rossetti@corp.example"]
 SEARCHES = ["fattura consegna", "printer problem", "contratto fornitore prezzo"]
 FILTERED_FEED_FILTERS = [("to", "=", "help@corp.example"), ("message", "!~", "(?i)fattura|invoice")]
 
@@ -186,3 +190,23 @@ def delivery_lag_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataF
 
 def heavy_senders_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.heavy_senders(_parsed(spark, tables_dir))
+
+
+# What changes, what waits, what a week was about ---------------------------------------
+
+def sender_sentiment_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sender_shifts.sentiment_shifts(parse_summary_docs(dedup.first_copies(_docs(spark, tables_dir))))
+
+
+def open_conversations(spark: SparkSession, tables_dir: str, team: str = TEAM) -> DataFrame:
+    return conversations.open_conversations(read_table(spark, tables_dir, "mail_headers"), team)
+
+
+def weekly_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stops = stop_word_list(read_table(spark, tables_dir, "stop_words"))
+    return overview.weekly_overview(parse_summary_docs(dedup.first_copies(_docs(spark, tables_dir))), stops)
+
+
+def privacy_requests(spark: SparkSession, tables_dir: str, addresses: list[str] = REQUESTED) -> DataFrame:
+    """Export what names the requested addresses, and make the store without it; ``privacy`` says where both are."""
+    return privacy.answer_requests(_docs(spark, tables_dir), addresses, job_dir(spark, "privacy", tables_dir))

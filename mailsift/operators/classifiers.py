@@ -3,8 +3,8 @@
 Features come only from a mail's body:
 
 * hashed term frequencies of its tokens, IDF-weighted;
-* per language, the share of tokens that are stop words of that language;
-* the lexicon polarity and subjectivity of the body.
+* its tone: the polarity that a regression over the words of stored mails, learned from their stored scores, expects of it;
+* if a lexicon is at hand, its lexicon polarity and subjectivity, and how many of its tokens are in the lexicon.
 
 A logistic regression is trained on rated mails with a label, except the
 held-out mails (mail_id modulo 5 equal to 0), and applied to every mail.
@@ -16,8 +16,9 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, VectorAssembler
+from pyspark.ml.feature import HashingTF, IDF, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ from mailsift.functions.wordlists import Lexicon
 HASH_FEATURES = 1 << 14
 MAX_ITER = 50
 REG_PARAM = 0.01
+TONE_REG_PARAM = 0.001
 
 
 def is_held_out(mail_id) -> F.Column:
@@ -38,22 +40,34 @@ def _count_in(tokens: str, words: F.Column) -> F.Column:
     return F.size(F.filter(tokens, lambda t: F.array_contains(words, t)))
 
 
-def body_features(mails: DataFrame, stops_by_lang: dict[str, list[str]], lexicon: Lexicon) -> DataFrame:
-    """mails: (mail_id, message). Adds tokens and numeric feature columns."""
-    toks = mails.withColumn("tokens", tokenize(F.lower(F.col("message"))))
+def with_tokens(mails: DataFrame) -> DataFrame:
+    return mails.withColumn("tokens", tokenize(F.lower(F.col("message"))))
+
+
+def lexicon_features(mails: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """mails: (mail_id, message, tokens). Adds the columns NUMERIC_FEATURES."""
     n = F.greatest(F.size("tokens"), F.lit(1))
-    for lang, words in sorted(stops_by_lang.items()):
-        arr = stop_array(words)
-        toks = toks.withColumn(f"stop_{lang}", _count_in("tokens", arr) / n)
     pos = stop_array(sorted(w for w, (p, _) in lexicon.words.items() if p > 0))
     neg = stop_array(sorted(w for w, (p, _) in lexicon.words.items() if p < 0))
     nots = lexicon.negator_array()
+    toks = mails
     for name, arr in [("positive_rate", pos), ("negative_rate", neg), ("negator_rate", nots)]:
         toks = toks.withColumn(name, _count_in("tokens", arr) / n)
     scored = with_sentiment(toks, "message", lexicon, "lex_polarity", "lex_subjectivity")
     return scored.withColumn("lex_strength", F.abs("lex_polarity"))
 
 
+def with_tone(mails: DataFrame, model_path: str) -> DataFrame:
+    """mails: (mail_id, tokens, polarity). Adds ``tone``, learned from the stored polarity of mails that are not held out."""
+    model = Pipeline(stages=[
+        HashingTF(inputCol="tokens", outputCol="counts", numFeatures=HASH_FEATURES),
+        Normalizer(inputCol="counts", outputCol="shares", p=1.0),
+        LinearRegression(featuresCol="shares", labelCol="polarity", predictionCol="tone", regParam=TONE_REG_PARAM, solver="l-bfgs")
+    ]).fit(mails.where(~is_held_out(F.col("mail_id")) & F.col("polarity").isNotNull()))
+    model.write().overwrite().save(model_path)
+    return model.transform(mails).drop("counts", "shares")
+
+
 NUMERIC_FEATURES = ["positive_rate", "negative_rate", "negator_rate", "lex_polarity",
                     "lex_subjectivity", "lex_strength"]
 

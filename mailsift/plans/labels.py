@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions.records import parse_summary_docs
-from mailsift.functions.wordlists import (Lexicon, norm_word, stop_word_list, stop_words_by_lang)
+from mailsift.functions.wordlists import Lexicon, norm_word, stop_word_list
 from mailsift.operators import classifiers, dedup, labels
 from mailsift.session import job_dir
 from mailsift.sources.tables import read_table
@@ -51,24 +52,18 @@ def lexicon_induction(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     lex_words)
 
 
-def _classify(spark: SparkSession, tables_dir: str, label_col: str, classes: list, name: str,
-              use_stops: bool = True, use_sentiment: bool = True, use_terms: bool = False,
-              campaign: bool = False):
-    stops = stop_words_by_lang(read_table(spark, tables_dir, "stop_words"))
-    lexicon = Lexicon.from_table(read_table(spark, tables_dir, "sentiment_lexicon"))
-    mails = _first_parsed(spark, tables_dir).where(F.col("message").isNotNull()).select(
-        "mail_id", "message")
-    numeric = (([f"stop_{lg}" for lg in sorted(stops)] if use_stops else [])
-               + (classifiers.NUMERIC_FEATURES if use_sentiment else []))
+def _classify(spark: SparkSession, tables_dir: str, label_col: str, classes: list, name: str, inputs: Callable,
+              numeric: list[str] = [], use_terms: bool = False, campaign: bool = False):
+    """Predictions for every mail. ``inputs`` adds the columns ``numeric`` to (mail_id, message, polarity, tokens)."""
+    mails = _first_parsed(spark, tables_dir).where(F.col("message").isNotNull()).select("mail_id", "message", "polarity")
+    work, out = Workspace(spark, f"{name}-classifier"), job_dir(spark, f"{name}_model", tables_dir)
     # Training and scoring read only the features, not the bodies they come from.
-    features = Workspace(spark, f"{name}-classifier").save(
-        classifiers.body_features(mails, stops, lexicon).select(
-            "mail_id", *numeric, *(["tokens"] if use_terms else [])), "features")
+    features = work.save(inputs(classifiers.with_tokens(mails), out).select(
+        "mail_id", *numeric, *(["tokens"] if use_terms else [])), "features")
     ratings = _ratings(spark, tables_dir)
     if campaign:
         ratings = ratings.unionByName(read_table(spark, tables_dir, "campaign_ratings"))
     majority = labels.majority_label(ratings, label_col)
-    out = job_dir(spark, f"{name}_model", tables_dir)
     _, predictions = classifiers.train_and_predict(features, majority, classes, f"{out}/model",
                                                    numeric, use_terms)
     quality = classifiers.held_out_accuracy(predictions, majority).first()
@@ -79,19 +74,22 @@ def _classify(spark: SparkSession, tables_dir: str, label_col: str, classes: lis
 
 
 def polarity_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    preds = _classify(spark, tables_dir, "polarity_label", [-1, 0, 1], "polarity")
+    preds = _classify(spark, tables_dir, "polarity_label", [-1, 0, 1], "polarity",
+                      lambda mails, out: classifiers.with_tone(mails, f"{out}/tone"), ["tone"])
     return preds.select("mail_id", F.col("predicted").cast("int").alias("predicted"),
                         F.array_max("probs").alias("confidence"))
 
 
 def subjectivity_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    preds = _classify(spark, tables_dir, "subjective", [False, True], "subjectivity", campaign=True)
+    lexicon = Lexicon.from_table(read_table(spark, tables_dir, "sentiment_lexicon"))
+    preds = _classify(spark, tables_dir, "subjective", [False, True], "subjectivity",
+                      lambda mails, _: classifiers.lexicon_features(mails, lexicon), classifiers.NUMERIC_FEATURES, campaign=True)
     return preds.select("mail_id", F.col("predicted").cast("boolean").alias("subjective"),
                         F.col("probs")[1].alias("probability"))
 
 
 def language_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    preds = _classify(spark, tables_dir, "lang", ["en", "it"], "language")
+    preds = _classify(spark, tables_dir, "lang", ["en", "it"], "language", lambda mails, _: mails, use_terms=True)
     return preds.select("mail_id", F.col("predicted").alias("lang"))
 
 

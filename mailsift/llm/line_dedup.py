@@ -43,6 +43,7 @@ def shared_lines(documents: DataFrame, key: str = "doc_id", text: str = "text",
     common = (lines.groupBy("h1", "h2", "doc").agg(F.lit(1).alias("one"))
               .groupBy("h1", "h2").agg(F.count("*").alias("documents"), F.max("doc").alias("keeper"))
               .where(F.col("documents") >= least_documents).drop("documents"))
+    common = work.save(common, "common")        # a join with a saved table can be split within one hash
     drops = lines.join(common, ["h1", "h2"]).where(F.col("doc") < F.col("keeper")).select("doc", "line").distinct()
     in_order = Window.partitionBy("doc").orderBy("line")
     runs = (drops.repartition("doc").withColumn("run", F.col("line") - F.row_number().over(in_order))
@@ -50,23 +51,23 @@ def shared_lines(documents: DataFrame, key: str = "doc_id", text: str = "text",
     return runs.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("first", "lines"))).alias("dropped"))
 
 
-def drop_shared_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", **limits) -> DataFrame:
+def drop_shared_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", counts: bool = True,
+                      **limits) -> DataFrame:
     """``documents`` with shared lines taken out of ``text``, plus ``n_lines`` and ``n_dropped``.
 
-    The two counts are new columns, named as in ``COUNTS``; columns of those names
-    must not exist. A null text has one empty line and stays null.
+    Without ``counts`` these two are left out; with them, columns of their names
+    must not exist. All other columns may have any name. A null text has one empty
+    line and stays null.
     """
     runs = shared_lines(documents, key, text, **limits).hint("shuffle_hash")
-    lines = F.split(text, "\n")
+    body = F.col("row")[text]
+    lines = F.split(body, "\n")
     dropped = F.aggregate("dropped", F.lit(0), lambda n, run: n + run["lines"])
     kept = F.filter(lines, lambda _, i: ~F.exists("dropped", lambda run: i.between(
         run["first"], run["first"] + run["lines"] - 1)))
-    joined = documents.join(runs, documents[key] == runs["doc"], "left")
+    joined = documents.select(F.struct("*").alias("row"), F.col(key).alias("doc")).join(runs, "doc", "left")
+    left = F.when(F.col("dropped").isNull(), body).otherwise(F.array_join(kept, "\n"))
     return joined.select(
-        *(documents[c] if c != text else F.when(F.col("dropped").isNull(), documents[text])
-          .otherwise(F.array_join(kept, "\n")).alias(text) for c in documents.columns),
-        F.coalesce(F.size(lines), F.lit(1)).cast("long").alias(COUNTS[0]),
-        F.coalesce(dropped, F.lit(0)).cast("long").alias(COUNTS[1]))
-
-
-COUNTS = ("n_lines", "n_dropped")
+        *(F.col("row")[c].alias(c) if c != text else left.alias(text) for c in documents.columns),
+        *((F.coalesce(F.size(lines), F.lit(1)).cast("long").alias("n_lines"),
+           F.coalesce(dropped, F.lit(0)).cast("long").alias("n_dropped")) if counts else ()))

@@ -45,3 +45,30 @@ def test_one_row_of_each_group_stays(spark):
     got = [tuple(r) for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()]
     want = [(2, text("a")), (7, text("b")), (None, text("c")), (4, text("d")), (2, text("e")), (None, None), (8, "")]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_repeated_and_null_ids_and_clashing_columns(spark, tables_root):
+    """Rows with one id and different texts are judged apart; a benchmark passage goes whatever the id."""
+    tables = os.path.join(tables_root, "sf0.001")
+    shared, own = "a line that more than five of these documents share with each other", "one line that only this very document holds and no other"
+    leaked = read_table(spark, tables, "benchmark").where("length(text) > 100").first().text
+    rows = [(i, f"{shared}\nbody {i}") for i in range(6)] + [(3, f"{own}\n{own} twice"), (None, shared), (None, leaked), (4, leaked), (4, "clean text")]
+    docs = spark.createDataFrame([(i, t, 1, "x", 2, 3, "y") for i, t in rows],
+                                 "doc_id long, text string, n_chars long, row_number string, n_lines int, dropped int, row string")
+    left = corpus_pipeline.drop_shared_lines(spark, docs, tables)
+    want = [(i, t.replace(shared + "\n", "") if i != 5 else t) for i, t in rows]
+    want[7] = (None, "")
+    assert left.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in left.collect()), key=str) == sorted(want, key=str)
+    clean = corpus_pipeline.drop_contaminated(spark, docs, tables)
+    assert clean.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in clean.collect()), key=str) == sorted((r for r in rows if r[1] != leaked), key=str)
+    assert corpus_pipeline.keep_one_of_each(spark, docs, tables).columns == docs.columns
+
+
+def test_stages_without_documents(spark, tables_root):
+    tables = os.path.join(tables_root, "sf0.001")
+    docs = read_table(spark, tables, "documents").limit(0)
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        docs = stage(spark, docs, tables)
+        assert docs.collect() == []

@@ -4,11 +4,15 @@ Each stage takes the documents that its predecessor left and returns those it
 keeps, with the columns of ``documents``; the last returns token ids. ``run``
 writes every stage's result to the shared checkpoint folder before the next one
 starts, so a lost executor costs at most the stage in progress.
+
+Ids may be null or repeated. Where a stage looks at several documents at once, rows
+count as different documents if their ids or their texts differ. Documents may have
+any further columns; these stay as they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.llm import decontaminate, line_dedup, near_dedup, piece_tokenizer, quality_classifier
@@ -17,6 +21,19 @@ from mailsift.sources.tables import read_table
 from mailsift.sources.workspace import Workspace
 
 
+def with_new_column(docs: DataFrame, value: Column) -> tuple[DataFrame, str]:
+    """``docs`` with one more column, and its name, which no other column has."""
+    name = "row"
+    while name in docs.columns:
+        name += "_"
+    return docs.withColumn(name, value), name
+
+
+def by_content(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key that is never null, orders rows by id, and differs where ids or texts do."""
+    return with_new_column(docs, F.struct("doc_id", F.xxhash64("text").alias("text")))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the classifier, trained on the labelled ones among them, rejects."""
     labels = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")))
@@ -25,8 +42,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take lines out that many documents share; ``n_chars`` follows the text."""
-    left = line_dedup.drop_shared_lines(docs).drop(*line_dedup.COUNTS)
+    """Take lines out that many documents share; ``n_chars`` follows the text. Rows that repeat id and text stay alike."""
+    keyed, key = by_content(docs)
+    left = line_dedup.drop_shared_lines(keyed, key, counts=False).drop(key)
     return left.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
@@ -36,21 +54,23 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     Ids may be null or repeated, so rows are told apart by a number of their own.
     """
     work = Workspace(spark, "one-of-each")
-    rows = work.save(docs.withColumn("row_number", F.monotonically_increasing_id()), "rows")
-    groups = near_dedup.near_duplicates(rows, key="row_number")
-    copies = work.save(groups.where("row_number <> component_id").select("row_number", "component_id"), "copies")
+    numbered, number = with_new_column(docs, F.monotonically_increasing_id())
+    rows = work.save(numbered, "rows")
+    groups = near_dedup.near_duplicates(rows, key=number)
+    copies = work.save(groups.select(F.col(number).alias("copy"), "component_id").where("copy <> component_id"), "copies")
     members = copies.union(copies.select("component_id", "component_id").distinct())
-    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row_number")
-    kept = rows.select("row_number", "doc_id").join(members, "row_number").groupBy("component_id").agg(
-        F.min(order)["row_number"].alias("row_number"))
-    dropped = members.select("row_number").join(kept, "row_number", "left_anti")
-    return rows.join(dropped, "row_number", "left_anti").drop("row_number")
+    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "copy")
+    kept = rows.select("doc_id", F.col(number).alias("copy")).join(members, "copy").groupBy("component_id").agg(
+        F.min(order)["copy"].alias("copy"))
+    dropped = members.select("copy").join(kept, "copy", "left_anti").select(F.col("copy").alias(number))
+    return rows.join(dropped, number, "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    found = decontaminate.find_passages(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(found.select(F.col("doc").alias("doc_id")), "doc_id", "left_anti")
+    """Drop documents that hold a passage of the benchmark, whatever their id, and no others."""
+    keyed, key = by_content(docs)
+    found = decontaminate.find_passages(keyed, read_table(spark, tables_dir, "benchmark"), key=key)
+    return keyed.join(found.select(F.col("doc").alias(key)), key, "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,18 +1,25 @@
 """Finding secrets in texts: fixed patterns, and a conditional random field for the rest.
 
 The patterns catch keys that are announced (``password=...``) or have a known
-form. The field tags the long tokens of a text as the begin of a secret, inside
-one or outside, by their shape, their neighbours and features of the whole file,
-so that a key in other surroundings is found as well. It is trained on what the
-patterns find, with the announcing words hidden half of the time. Only tokens of
-``LEAST`` characters and more with a digit can belong to a secret; all others are
-outside by rule, so the best tag sequence is found between them.
+form. The field tags every word of a text as the begin of a secret, inside one or
+outside, by its shape, the words around it and features of the whole file, so that
+short passwords and keys in other surroundings are found as well.
+
+There are no labelled secrets to learn from. The field is trained on passages around
+the patterns' finds and on others, in which made-up keys, and made-up numbers and
+names that are no keys, take the place of a word.
+
+Most words are ordinary and are scored once, then looked up. Where a word is so
+clearly outside that no neighbour could change it, the text is cut, and only the
+stretches between such words are decoded.
 """
 
 from __future__ import annotations
 
-import math
+import random
 import re
+import string
+from itertools import accumulate
 from zlib import crc32
 
 import numpy as np
@@ -20,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_by_value
+from ..sources.workspace import Workspace
 from .text_map import per_text
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -29,11 +37,21 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "model")
 
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]+")
 DIGIT = re.compile(r"[0-9]")
-LEAST = 12
+#: A word, with the sign that makes it the name of what follows.
+WORD = re.compile(r"""[\w+/-]+(?:["']?\x20?[=:]+)?""")
+SIGN = " \"':"
+NAMES = ("password", "passwd", "secret", "token", "api_key", "apikey")
 OUT, BEGIN, INSIDE = 0, 1, 2
-SIZE = 1 << 12        # buckets of hashed features
+SIZE = 1 << 14        # features
+#: First number of each field: bias, kinds of characters, length, switches between kinds, digits, vowels, different
+#: characters, switches by length, kinds with both; what the word before says, and the one before that; numbers in the file.
+FIRST = tuple(accumulate((1, 16, 11, 9, 6, 5, 13, 44, 704, 4, 4, 5), initial=0))
+ROLES = (0, 9, 11, 13)
+#: Small and capital letters, digits, and all other ASCII characters.
+CLASSES = {i: "a" if chr(i).islower() else "A" if chr(i).isupper() else "9" if chr(i).isdigit() else "-" for i in range(128)}
+WINDOW = 16           # words of a passage to learn from
+REMEMBERED = 1 << 17  # words whose scores a task keeps
 
 Span = tuple[int, int, int]     # start, kind, end
 
@@ -50,45 +68,35 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-def candidates(text: str) -> list[tuple[int, int]]:
-    """Tokens with a digit and at least ``LEAST`` characters, in order."""
-    found, at = [], 0
-    while digit := DIGIT.search(text, at):
-        start = digit.start()
-        while start > at and TOKEN.match(text[start - 1]):
-            start -= 1
-        at = TOKEN.match(text, start).end()
-        if at - start >= LEAST:
-            found.append((start, at))
-    return found
-
-
-def token_features(text: str, start: int, end: int, many: bool, hide: bool = False) -> list[int]:
-    """Hashed features of one token; ``many``: the file has several long tokens with digits."""
-    token = text[start:end]
-    shape = re.sub(r"(.)\1+", r"\1", re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "9", token))))
-    kinds = sum(bool(re.search(p, token)) for p in ("[a-z]", "[A-Z]", "[0-9]", "[+/_=-]"))
-    counts = np.unique(np.frombuffer(token.encode(), np.uint8), return_counts=True)[1] / len(token)
-    digits = sum(c.isdigit() for c in token) / len(token)
-    before = re.findall(r"\w+|[^\w\s]", text[max(0, start - 40):start])[-2:]
-    after = re.findall(r"\w+|[^\w\s]", text[end:end + 20])[:1]
-    named = ["bias", f"kinds={kinds}", f"size={min(8, len(token) // 6)}", f"alternates={min(9, len(shape) // 2)}",
-             f"spread={int(-2 * float(counts @ np.log2(counts)))}", f"digits={int(digits * 5)}", f"many={many}",
-             f"start={shape[:2]}", f"symbols={bool(re.search('[+/_=-]', token))}"]
-    if not hide:
-        named += [f"before={w.lower()}" for w in before if len(w) < 12] + [f"after={w}" for w in after if len(w) == 1]
-    return [crc32(x.encode()) % SIZE for x in named]
-
-
-def chains(text: str, spans: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
-    """Candidates in runs: tokens of one run have no word between them."""
-    runs: list[list[tuple[int, int]]] = []
-    for start, end in spans:
-        if runs and start - runs[-1][-1][1] <= 3 and not re.search(r"\w", text[runs[-1][-1][1]:start]):
-            runs[-1].append((start, end))
-        else:
-            runs.append([(start, end)])
-    return runs
+def word_features(word: str) -> list[int]:
+    """Features of a word, from ``ROLES`` on: of itself, for the next word, the one after that, and the one before.
+
+    A shape's features have numbers of their own from ``FIRST`` on, words are hashed. The
+    empty word stands before and after a text.
+    """
+    core = word.rstrip(SIGN + "=")
+    size, name = len(core), core.lower()
+    kinds, switches, digits, letters = 1, 0, 0, size
+    if not (core == name and core.isalpha()):
+        classes = re.sub("[^aA9-]", "a", core.translate(CLASSES))
+        kinds = sum(1 << i for i, k in enumerate("aA9-") if k in classes)
+        switches = sum(map(str.__ne__, classes, classes[1:])) - (classes[:2] == "Aa")
+        digits = classes.count("9")
+        letters = size - digits - classes.count("-")
+    vowels = sum(map(name.count, "aeiouy" if name.isascii() else "aeiouyàáâãäåæèéêëìíîïòóôõöøùúûüœ"))
+    length, some = min(10, size // 4), max(1, size)
+    values = (0, kinds, length, min(8, switches), 5 * digits // some, min(4, 4 * vowels // max(1, letters)),
+              min(12, len(set(core)) // 2), 11 * min(3, 6 * switches // some) + length, 44 * kinds + 4 * length + min(3, switches))
+    h = crc32(name.encode())
+    said = 2 * name.endswith(NAMES) + (":" in word[size:] or "=" in word[size:])
+    hashed = [FIRST[-1] + (h >> shift) % (SIZE - FIRST[-1]) for shift in (0, 8, 16)]
+    return [*map(int.__add__, FIRST, values), hashed[0], FIRST[9] + said, hashed[1], FIRST[10] + said, hashed[2]]
+
+
+def file_feature(words: list[str]) -> int:
+    """Feature for the share of a text's words that hold a digit."""
+    share = sum(map(bool, map(DIGIT.search, words))) / max(1, len(words))
+    return FIRST[11] + int(4 * share ** 0.5)
 
 
 class Tagger:
@@ -99,16 +107,9 @@ class Tagger:
         self.move = np.zeros((3, 3))
         self.move[OUT, INSIDE] = -1e9         # a secret starts with BEGIN
 
-    def scores(self, chain: list[list[int]]) -> np.ndarray:
-        """Tag scores of each token; a chain starts after an outside token."""
-        made = np.array([self.emit[f].sum(0) for f in chain])
-        made[0] += self.move[OUT]
-        return made
-
-    def decode(self, chain: list[list[int]]) -> list[int]:
-        """The best tag sequence, by Viterbi."""
-        emit = self.scores(chain)
-        best, back = emit[0], []
+    def decode(self, emit: np.ndarray) -> list[int]:
+        """The best tags for the scores of a stretch of words that follows an outside word, by Viterbi."""
+        best, back = emit[0] + self.move[OUT], []
         for row in emit[1:]:
             ways = best[:, None] + self.move
             back.append(ways.argmax(0))
@@ -118,66 +119,195 @@ class Tagger:
             tags.append(int(step[tags[-1]]))
         return tags[::-1]
 
-    def gradient(self, chain: list[list[int]], tags: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """Observed less expected tag counts of each token, and of each move, by forward-backward."""
-        emit = self.scores(chain)
-        n = len(emit)
+    def tag(self, emit: np.ndarray) -> np.ndarray:
+        """The best tags of a whole text.
+
+        Making a word outside changes the moves next to it, and may turn an INSIDE
+        behind it into a BEGIN. A word is surely outside if its score outweighs both.
+        """
+        allowed = self.move[self.move > -1e8]
+        turned = np.append(np.maximum(emit[1:, INSIDE] - emit[1:, BEGIN], 0), 0)
+        lead = emit[:, OUT] - emit[:, BEGIN:].max(1)
+        open_ = np.flatnonzero(lead <= 3 * np.ptp(allowed) + turned)
+        tags = np.zeros(len(emit), int)
+        for stretch in np.split(open_, np.flatnonzero(np.diff(open_) > 1) + 1) if len(open_) else ():
+            # The word behind a stretch is outside, which all tags may move to at their own price.
+            ahead = emit[stretch[0]:stretch[-1] + 2]
+            if stretch[-1] + 1 < len(emit):
+                ahead = ahead.copy()
+                ahead[-1, BEGIN:] = -1e9
+            tags[stretch] = self.decode(ahead)[:len(stretch)]
+        return tags
+
+    def gradient(self, emit: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Observed less expected tags of every word, and moves, of passages of equal length, by forward-backward."""
+        n, every = emit.shape[1], np.arange(len(emit))
         ahead, behind = emit.copy(), np.zeros_like(emit)
+        ahead[:, 0] += self.move[OUT]
         for i in range(1, n):
-            ahead[i] += np.logaddexp.reduce(ahead[i - 1][:, None] + self.move, 0)
+            ahead[:, i] += np.logaddexp.reduce(ahead[:, i - 1, :, None] + self.move, 1)
         for i in range(n - 2, -1, -1):
-            behind[i] = np.logaddexp.reduce(self.move + (emit[i + 1] + behind[i + 1])[None], 1)
-        total = np.logaddexp.reduce(ahead[-1])
-        tokens, moves = -np.exp(ahead + behind - total), np.zeros((3, 3))
-        tokens[np.arange(n), tags] += 1
-        moves[OUT] += tokens[0]
-        for i in range(1, n):
-            moves[tags[i - 1], tags[i]] += 1
-            moves -= np.exp(ahead[i - 1][:, None] + self.move + (emit[i] + behind[i])[None] - total)
-        return tokens, moves
-
-    def fit(self, chains_: list[list[list[int]]], tags: list[list[int]], epochs: int = 6, rate: float = 0.3,
-            decay: float = 1e-3) -> Tagger:
-        """Stochastic gradient ascent on the log likelihood; nothing to learn from leaves all outside."""
-        order = np.random.default_rng(3)
-        self.emit[crc32(b"bias") % SIZE, OUT] += 1
-        for epoch in range(epochs):
-            for i in order.permutation(len(chains_)):
-                tokens, moves = self.gradient(chains_[i], tags[i])
-                for features, slope in zip(chains_[i], tokens):
-                    np.add.at(self.emit, features, rate / (1 + epoch) * slope)
-                self.move += rate / (1 + epoch) * moves
-            self.emit *= 1 - decay
+            behind[:, i] = np.logaddexp.reduce(self.move + (emit[:, i + 1] + behind[:, i + 1])[:, None], 2)
+        total = np.logaddexp.reduce(ahead[:, -1], 1)
+        words, moves = -np.exp(ahead + behind - total[:, None, None]), np.zeros((3, 3))
+        for i in range(n):
+            words[every, i, tags[:, i]] += 1
+            if i:
+                np.add.at(moves, (tags[:, i - 1], tags[:, i]), 1)
+                moves -= np.exp(ahead[:, i - 1, :, None] + self.move + (emit[:, i] + behind[:, i])[:, None]
+                                - total[:, None, None]).sum(0)
+        moves[OUT] += words[:, 0].sum(0)
+        return words, moves
+
+    def fit(self, features: np.ndarray, tags: np.ndarray, steps: int = 100, rate: float = 0.5, decay: float = 0.02) -> Tagger:
+        """Gradient ascent on the log likelihood, less ``decay`` times the squared weights.
+
+        ``features`` holds the same number of features for each word of each passage.
+        """
+        seen, seen_moves = np.full_like(self.emit, 1e-8), np.full_like(self.move, 1e-8)
+        for _ in range(steps):
+            words, moves = self.gradient(self.emit[features].sum(2), tags)
+            slope = np.stack([np.bincount(features.ravel(), np.repeat(words[..., t].ravel(), features.shape[2]), SIZE)
+                              for t in range(3)], 1) - decay * self.emit
+            seen += slope ** 2
+            self.emit += rate * slope / np.sqrt(seen)
+            moves -= decay * np.where(self.move > -1e8, self.move, 0)
+            seen_moves += moves ** 2
+            self.move += rate * moves / np.sqrt(seen_moves)
         return self
 
 
-def examples(text: str) -> tuple[list[list[list[int]]], list[list[int]]]:
-    """Chains of one text with the tags that the fixed patterns imply, with and without their surroundings."""
-    spans, known = candidates(text), pattern_spans(text)
-    made, tags = [], []
-    for run in chains(text, spans):
-        marked, inside = [], False
-        for start, end in run:
-            hit = any(s < end and start < e for s, _, e in known)
-            marked.append((INSIDE if inside else BEGIN) if hit else OUT)
-            inside = hit
-        for hide in (False, True):
-            made.append([token_features(text, s, e, len(spans) > 3, hide) for s, e in run])
-            tags.append(marked)
-    return made, tags
+class WordScores:
+    """Tag scores of words, each worked out when it is first seen: its own, and those it gives to its neighbours."""
+
+    def __init__(self, tagger: Tagger):
+        self.tagger, self.rows, self.table = tagger, {}, np.zeros((0, 4, 3))
+
+    def of_text(self, words: list[str]) -> np.ndarray:
+        """Tag scores of every word of a text."""
+        if len(self.rows) > REMEMBERED:
+            self.rows = {}
+        new = [w for w in {"", *words} if w not in self.rows]
+        if new:
+            known = len(self.rows)
+            while len(self.table) < known + len(new):
+                self.table = np.concatenate([self.table, np.zeros((max(1024, len(self.table)), 4, 3))])
+            features = np.array([word_features(w) for w in new])
+            self.table[known:known + len(new)] = np.add.reduceat(self.tagger.emit[features], ROLES, 1)
+            self.rows.update(zip(new, range(known, known + len(new))))
+        at = np.array([self.rows[w] for w in ("", "", *words, "")])
+        return (self.table[at[2:-1], 0] + self.table[at[1:-2], 1] + self.table[at[:-3], 2] + self.table[at[3:], 3]
+                + self.tagger.emit[file_feature(words)])
 
 
-def train(documents: DataFrame, key: str = "doc_id", text: str = "text", max_train: int = 20_000) -> Tagger:
-    """Fit the tagger on the texts of ``max_train`` keys, chosen by a hash of the key.
+def passages(text: str) -> list[dict]:
+    """Passages of ``WINDOW`` words to learn from: one around each find of the patterns, and one from anywhere.
 
-    The chosen keys are broadcast: ``max_train`` bounds them.
+    Finds of digits alone are numbers rather than keys. A passage with a very long word is left out.
     """
-    chosen = documents.select(F.col(key).alias("k")).where("k is not null").orderBy(F.xxhash64("k"), "k").limit(max_train)
-    known = documents.select(F.col(key).alias("k"), F.col(text).alias("text")).join(F.broadcast(chosen.distinct()), "k")
-    found = per_text(known, lambda content: examples(content or ""),
-                     "chains array<array<array<int>>>, tags array<array<int>>", "k")
-    rows = sorted(found.where(F.size("tags") > 0).collect(), key=lambda r: (str(r.k), r.chains))
-    return Tagger().fit([c for r in rows for c in r.chains], [t for r in rows for t in r.tags])
+    keys = [(ASSIGN.match(text, s).start(2) if k == 0 else s, e) for s, k, e in pattern_spans(text)]
+    keys = [(s, e) for s, e in keys if not text[s:e].isdigit()]
+    words = WORD.findall(text)
+    tags, places = [OUT] * len(words), [crc32(text.encode()) % max(1, len(words))]
+    if keys:
+        at = 0
+        for i, m in enumerate(WORD.finditer(text)):
+            while at < len(keys) and keys[at][1] <= m.start():
+                at += 1
+            if at < len(keys) and keys[at][0] < m.end():
+                tags[i] = INSIDE if i and tags[i - 1] and keys[at][0] < m.start() else BEGIN
+                places += [i] if tags[i] == BEGIN else []
+    made, numbers = [], file_feature(words)
+    for place in places:
+        first = place - WINDOW // 2
+        lead, trail = [0] * max(0, -first), [0] * max(0, first + WINDOW - len(words))
+        inner = slice(max(0, first), first + WINDOW)
+        marked = lead + tags[inner] + trail
+        if marked[0] == INSIDE:
+            continue
+        row = {"found": any(marked), "numbers": numbers, "words": [""] * len(lead) + words[inner] + [""] * len(trail), "tags": marked}
+        if max(map(len, row["words"])) <= 200:
+            made.append(row)
+    return made
+
+
+def made_up_key(rng: random.Random, announced: bool) -> str:
+    """A random key. Without a name before it, only its shape can tell, so it is long and mixed."""
+    small, capital, digits = string.ascii_lowercase, string.ascii_uppercase, string.digits
+    mixed = [small + digits, small + capital, small + capital + digits, capital + digits, "0123456789abcdef", small + capital + digits + "+/-_"]
+    letters = rng.choice(mixed + [small] if announced else mixed)
+    if announced and rng.random() < 0.3:
+        return "".join(rng.choices(small, k=rng.randint(4, 8))) + "".join(rng.choices(digits, k=rng.randint(1, 4)))
+    return "".join(rng.choices(letters, k=rng.randint(7, 40) if announced else rng.randint(14, 48)))
+
+
+def made_up_name(rng: random.Random, words: list[str]) -> str:
+    """Something with digits, capitals or symbols that is no key: a number, a date, a code or a compound of words."""
+    digits = lambda least, most: "".join(rng.choices(string.digits, k=rng.randint(least, most)))
+    one, other = (re.sub(r"[\W\d_]", "", rng.choice(words)) or "a" for _ in range(2))
+    return rng.choice([
+        digits(1, 20), "-".join(digits(2, 6) for _ in range(rng.randint(2, 4))), "/".join(digits(1, 4) for _ in range(3)),
+        one + digits(1, 4), one.upper()[:3] + "-" + digits(2, 8), one.capitalize() + other.capitalize(),
+        one + other, one + "-" + other, one + "_" + other, one + "/" + other, one.upper(), one.upper() + other.upper()])
+
+
+def examples(rows: list[dict], seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """Features and tags of all passages, and of copies in which something made up takes the place of some words."""
+    rng, made = random.Random(seed), []
+    for row in rows:
+        words, tags = list(row["words"]), list(row["tags"])
+        made.append((row["numbers"], words, tags))
+        if row["found"] or not any(words):
+            continue
+        middle = WINDOW // 2
+        for key in (True, False):
+            changed, marked = words.copy(), tags.copy()
+            announced = rng.random() < 0.5
+            signed = announced and (key or rng.random() < 0.5)
+            if announced:
+                changed[middle - 1] = rng.choice(NAMES) + (rng.choice(["=", ":", " =", '":']) if signed else "")
+            parts = rng.choice([1, 1, 1, 2, 3]) if key else 1
+            for i in range(parts if key else 0):
+                changed[middle + i], marked[middle + i] = made_up_key(rng, announced), INSIDE if i else BEGIN
+            if not key and not signed:
+                changed[middle] = made_up_name(rng, words)
+            made.append((row["numbers"], changed, marked))
+    features = []
+    for numbers, words, _ in made:
+        seen = [word_features(w) for w in ("", "", *words, "")]
+        _, one, two, after = ROLES
+        features.append([[*seen[i + 2][:one], *seen[i + 1][one:two], *seen[i][two:after], *seen[i + 3][after:], numbers]
+                         for i in range(len(words))])
+    return np.array(features), np.array([tags for _, _, tags in made])
+
+
+def train(documents: DataFrame, key: str = "doc_id", text: str = "text", max_train: int = 2_000) -> Tagger:
+    """Fit the tagger on different passages of all texts: ``max_train`` with a find, and as many without.
+
+    They are chosen by a hash of their words, so that neither the order of rows nor copies matter.
+    Without any passage all words are outside.
+    """
+    found = per_text(documents, lambda content: (passages(content or ""),),
+                     "passages array<struct<found: boolean, numbers: int, words: array<string>, tags: array<int>>>", key, text)
+    every = Workspace(documents.sparkSession, "secret-scan").save(
+        found.select(F.explode("passages").alias("p")).select("p.*").distinct(), "passages")
+    rows = [r.asDict() for hit in (True, False) for r in every.where(F.col("found") == hit).orderBy(
+        F.xxhash64("words"), "numbers", "words").limit(max_train).collect()]
+    tagger = Tagger()
+    tagger.emit[0, OUT] = 1
+    return tagger.fit(*examples(rows)) if rows else tagger
+
+
+def apart(added: list[Span], found: list[Span]) -> list[Span]:
+    """Those of ``added`` that touch none of ``found``; both are in order."""
+    left, at, reach = [], 0, 0
+    for start, kind, end in added:
+        while at < len(found) and found[at][0] < end:
+            reach = max(reach, found[at][2])
+            at += 1
+        if reach <= start:
+            left.append((start, kind, end))
+    return left
 
 
 def find_secrets(documents: DataFrame, tagger: Tagger, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -187,21 +317,24 @@ def find_secrets(documents: DataFrame, tagger: Tagger, key: str = "doc_id", text
     ``model`` where they touch none of those. Positions are code points, the end
     exclusive. Null and empty texts have none.
     """
+    scores = []       # made once by each task
+
     def scan(content):
         if not content:
             return ([],)
-        found = pattern_spans(content)
-        spans = [] if not DIGIT.search(content) else candidates(content)
-        free = [(s, e) for s, e in spans if not any(a < e and s < b for a, _, b in found)]
-        added = []
-        for run in chains(content, free):
-            tags = tagger.decode([token_features(content, s, e, len(spans) > 3) for s, e in run])
-            for (start, end), tag in zip(run, tags):
+        if not scores:
+            scores.append(WordScores(tagger))
+        found, added = pattern_spans(content), []
+        words = WORD.findall(content)
+        tags = tagger.tag(scores[0].of_text(words)) if words else np.zeros(0)
+        if tags.any():
+            for m, tag in zip(WORD.finditer(content), tags):
+                end = m.start() + len(m[0].rstrip(SIGN))
                 if tag == BEGIN:
-                    added.append((start, 3, end))
+                    added.append((m.start(), 3, end))
                 elif tag == INSIDE:
                     added[-1] = added[-1][0], 3, end
-        return ([{"kind": KINDS[k], "start": s, "end": e, "base": k < 3} for s, k, e in sorted(found + added)],)
+        return ([{"kind": KINDS[k], "start": s, "end": e, "base": k < 3} for s, k, e in sorted(found + apart(added, found))],)
 
     return per_text(documents, scan, "secrets array<struct<kind: string, start: long, end: long, base: boolean>>",
                     key, text)

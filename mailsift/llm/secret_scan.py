@@ -19,7 +19,8 @@ from __future__ import annotations
 import random
 import re
 import string
-from itertools import accumulate
+from itertools import accumulate, chain
+from operator import add
 from zlib import crc32
 
 import numpy as np
@@ -51,7 +52,7 @@ ROLES = (0, 9, 11, 13)
 #: Small and capital letters, digits, and all other ASCII characters.
 CLASSES = {i: "a" if chr(i).islower() else "A" if chr(i).isupper() else "9" if chr(i).isdigit() else "-" for i in range(128)}
 WINDOW = 16           # words of a passage to learn from
-REMEMBERED = 1 << 17  # words whose scores a task keeps
+REMEMBERED = 1 << 19  # words whose scores a task keeps, in some 150 MB
 
 Span = tuple[int, int, int]     # start, kind, end
 
@@ -83,14 +84,16 @@ def word_features(word: str) -> list[int]:
         switches = sum(map(str.__ne__, classes, classes[1:])) - (classes[:2] == "Aa")
         digits = classes.count("9")
         letters = size - digits - classes.count("-")
-    vowels = sum(map(name.count, "aeiouy" if name.isascii() else "aeiouyàáâãäåæèéêëìíîïòóôõöøùúûüœ"))
+    # Most letters beyond ASCII are vowels with accents.
+    vowels = sum(map(name.count, "aeiouy")) + (0 if name.isascii() else size - len(name.encode("ascii", "ignore")))
     length, some = min(10, size // 4), max(1, size)
     values = (0, kinds, length, min(8, switches), 5 * digits // some, min(4, 4 * vowels // max(1, letters)),
               min(12, len(set(core)) // 2), 11 * min(3, 6 * switches // some) + length, 44 * kinds + 4 * length + min(3, switches))
     h = crc32(name.encode())
-    said = 2 * name.endswith(NAMES) + (":" in word[size:] or "=" in word[size:])
-    hashed = [FIRST[-1] + (h >> shift) % (SIZE - FIRST[-1]) for shift in (0, 8, 16)]
-    return [*map(int.__add__, FIRST, values), hashed[0], FIRST[9] + said, hashed[1], FIRST[10] + said, hashed[2]]
+    said = 2 * name.endswith(NAMES) + (size < len(word) and (":" in word[size:] or "=" in word[size:]))
+    least, room = FIRST[-1], SIZE - FIRST[-1]
+    first, second, third = least + h % room, least + (h >> 8) % room, least + (h >> 16) % room
+    return [*map(add, FIRST, values), FIRST[9] + said, first, FIRST[10] + said, second, third]
 
 
 def file_feature(words: list[str]) -> int:
@@ -187,15 +190,16 @@ class WordScores:
         """Tag scores of every word of a text."""
         if len(self.rows) > REMEMBERED:
             self.rows = {}
-        new = [w for w in {"", *words} if w not in self.rows]
+        padded = ["", "", *words, ""]
+        new = list(set(padded).difference(self.rows))
         if new:
             known = len(self.rows)
             while len(self.table) < known + len(new):
                 self.table = np.concatenate([self.table, np.zeros((max(1024, len(self.table)), 4, 3))])
-            features = np.array([word_features(w) for w in new])
+            features = np.fromiter(chain.from_iterable(map(word_features, new)), np.int64).reshape(len(new), -1)
             self.table[known:known + len(new)] = np.add.reduceat(self.tagger.emit[features], ROLES, 1)
             self.rows.update(zip(new, range(known, known + len(new))))
-        at = np.array([self.rows[w] for w in ("", "", *words, "")])
+        at = np.fromiter(map(self.rows.__getitem__, padded), np.int64, len(padded))
         return (self.table[at[2:-1], 0] + self.table[at[1:-2], 1] + self.table[at[:-3], 2] + self.table[at[3:], 3]
                 + self.tagger.emit[file_feature(words)])
 

@@ -19,7 +19,8 @@ from __future__ import annotations
 import random
 import re
 import string
-from itertools import accumulate, chain
+from bisect import bisect_left
+from itertools import accumulate, chain, islice
 from operator import add
 from zlib import crc32
 
@@ -38,7 +39,6 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "model")
 
-DIGIT = re.compile(r"[0-9]")
 #: A word, with the sign that makes it the name of what follows.
 WORD = re.compile(r"""[\w+/-]+(?:["']?\x20?[=:]+)?""")
 SIGN = " \"':"
@@ -96,9 +96,9 @@ def word_features(word: str) -> list[int]:
     return [*map(add, FIRST, values), FIRST[9] + said, first, FIRST[10] + said, second, third]
 
 
-def file_feature(words: list[str]) -> int:
-    """Feature for the share of a text's words that hold a digit."""
-    share = sum(map(bool, map(DIGIT.search, words))) / max(1, len(words))
+def file_feature(text: str) -> int:
+    """Feature for the share of digits in a text."""
+    share = sum(map(text.count, string.digits)) / max(1, len(text))
     return FIRST[11] + int(4 * share ** 0.5)
 
 
@@ -186,7 +186,7 @@ class WordScores:
     def __init__(self, tagger: Tagger):
         self.tagger, self.rows, self.table = tagger, {}, np.zeros((0, 4, 3))
 
-    def of_text(self, words: list[str]) -> np.ndarray:
+    def of_text(self, text: str, words: list[str]) -> np.ndarray:
         """Tag scores of every word of a text."""
         if len(self.rows) > REMEMBERED:
             self.rows = {}
@@ -201,7 +201,7 @@ class WordScores:
             self.rows.update(zip(new, range(known, known + len(new))))
         at = np.fromiter(map(self.rows.__getitem__, padded), np.int64, len(padded))
         return (self.table[at[2:-1], 0] + self.table[at[1:-2], 1] + self.table[at[:-3], 2] + self.table[at[3:], 3]
-                + self.tagger.emit[file_feature(words)])
+                + self.tagger.emit[file_feature(text)])
 
 
 def passages(text: str) -> list[dict]:
@@ -209,29 +209,25 @@ def passages(text: str) -> list[dict]:
 
     Finds of digits alone are numbers rather than keys. A passage with a very long word is left out.
     """
-    keys = [(ASSIGN.match(text, s).start(2) if k == 0 else s, e) for s, k, e in pattern_spans(text)]
-    keys = [(s, e) for s, e in keys if not text[s:e].isdigit()]
-    words = WORD.findall(text)
-    tags, places = [OUT] * len(words), [crc32(text.encode()) % max(1, len(words))]
-    if keys:
-        at = 0
-        for i, m in enumerate(WORD.finditer(text)):
-            while at < len(keys) and keys[at][1] <= m.start():
-                at += 1
-            if at < len(keys) and keys[at][0] < m.end():
-                tags[i] = INSIDE if i and tags[i - 1] and keys[at][0] < m.start() else BEGIN
-                places += [i] if tags[i] == BEGIN else []
-    made, numbers = [], file_feature(words)
-    for place in places:
-        first = place - WINDOW // 2
-        lead, trail = [0] * max(0, -first), [0] * max(0, first + WINDOW - len(words))
-        inner = slice(max(0, first), first + WINDOW)
-        marked = lead + tags[inner] + trail
-        if marked[0] == INSIDE:
-            continue
-        row = {"found": any(marked), "numbers": numbers, "words": [""] * len(lead) + words[inner] + [""] * len(trail), "tags": marked}
-        if max(map(len, row["words"])) <= 200:
-            made.append(row)
+    keys: list[tuple[int, int]] = []      # none overlap
+    for s, e in sorted((ASSIGN.match(text, s).start(2) if k == 0 else s, e) for s, k, e in pattern_spans(text)):
+        if keys and s < keys[-1][1]:
+            keys[-1] = keys[-1][0], max(e, keys[-1][1])
+        elif not text[s:e].isdigit():
+            keys.append((s, e))
+    made, numbers = [], file_feature(text)
+    for place in (crc32(text.encode()) % max(1, len(text)), *(max(0, s - 40) for s, _ in keys)):
+        # The first word may be cut, unless the text begins with it.
+        found = list(islice(WORD.finditer(text, place), place > 0, WINDOW))
+        near = keys[max(0, bisect_left(keys, (found[0].start(),)) - 1):bisect_left(keys, (found[-1].end(),))] if found else []
+        words, tags = [] if place else [""] * (WINDOW // 2), [] if place else [OUT] * (WINDOW // 2)
+        for m in found:
+            key = next((s for s, e in near if s < m.end() and m.start() < e), None)
+            words.append(m[0])
+            tags.append(OUT if key is None else INSIDE if tags and tags[-1] and key < m.start() else BEGIN)
+        words, tags = (words + [""] * WINDOW)[:WINDOW], (tags + [OUT] * WINDOW)[:WINDOW]
+        if max(map(len, words)) <= 200:
+            made.append({"found": any(tags), "numbers": numbers, "words": words, "tags": tags})
     return made
 
 
@@ -330,7 +326,7 @@ def find_secrets(documents: DataFrame, tagger: Tagger, key: str = "doc_id", text
             scores.append(WordScores(tagger))
         found, added = pattern_spans(content), []
         words = WORD.findall(content)
-        tags = tagger.tag(scores[0].of_text(words)) if words else np.zeros(0)
+        tags = tagger.tag(scores[0].of_text(content, words)) if words else np.zeros(0)
         if tags.any():
             for m, tag in zip(WORD.finditer(content), tags):
                 end = m.start() + len(m[0].rstrip(SIGN))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import time
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 
@@ -11,7 +12,7 @@ import pytest
 import regex
 
 from mailsift.functions.records import parse_summary_docs
-from mailsift.operators import conversations, dedup
+from mailsift.operators import conversations, dedup, store_reports
 from mailsift.operators.privacy import answer_requests
 from mailsift.operators.sender_shifts import sentiment_shifts
 from mailsift.plans import reports, text
@@ -128,3 +129,14 @@ def test_addresses_hidden_in_documents(spark, scratch):
     docs = spark.createDataFrame([(i, None, m) for i, m in enumerate([*messages, None])], "mail_id long, ingest_ts timestamp, message string")
     got = answer_requests(docs, [asked], scratch + "/out").collect()
     assert {r.message for r in got} == {m for m, named in messages.items() if named} and {r.address for r in got} == {"ann@example.org"}
+
+
+def test_coverage_of_long_mails_does_not_split_the_summary_for_every_word(spark):
+    # Made up for the test: 6,000 different words, of which the summary holds every second one.
+    words = ["".join(chr(97 + int(d)) for d in f"{i:05d}") for i in range(6000)]
+    record = json.dumps({"from": "a@example.org", "message": " ".join(words), "summary": " ".join(words[::2])})
+    docs = spark.createDataFrame([(1, datetime(2024, 5, 1, tzinfo=timezone.utc), record)], "mail_id long, ingest_ts timestamp, message string")
+    start = time.monotonic()
+    row = store_reports.summary_coverage(parse_summary_docs(docs), ["the"]).first()
+    assert (row["from"], row.mails, row.coverage_mean) == ("a@example.org", 1, 0.5)
+    assert time.monotonic() - start < 20

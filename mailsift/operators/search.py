@@ -7,12 +7,21 @@ so that a search reads only the parts that hold its words, and ``lengths``
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from mailsift.session import ship_by_value
 from mailsift.sources import store
+from mailsift.sources.workspace import Workspace
+
+ship_by_value(__name__)
 
 TERM_PATTERN = r"\p{L}+|\p{N}+"
+TERMS_A_PART = 2_000_000
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75      # k1 and b of BM25
 
 
@@ -21,18 +30,29 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0)
 
 
-def write_index(mails: DataFrame, folder: str) -> None:
+@F.pandas_udf(T.MapType(T.StringType(), T.LongType()))
+def count_terms(mails: pd.Series) -> pd.Series:
+    """How often each term occurs in a mail. A mail is one row, so its terms need not be brought together."""
+    return pd.Series([dict(Counter(found)) for found in mails], dtype="object")
+
+
+def write_index(mails: DataFrame, folder: str, terms_a_part: int = TERMS_A_PART) -> None:
     """Index ``message`` of ``mails`` (one row per mail_id) as the new version under ``folder``.
 
-    Null bodies are not indexed; an empty body is a mail without words.
+    Null bodies are not indexed; an empty body is a mail without words. The index
+    is sorted in parts of about ``terms_a_part`` terms, however large the store is.
     """
     spark = mails.sparkSession
-    split = mails.where(F.col("message").isNotNull()).select("mail_id", terms(F.col("message")).alias("terms"))
-    postings = (split.select("mail_id", F.size("terms").alias("length"), F.explode("terms").alias("term"))
-                .groupBy("term", "mail_id", "length").agg(F.count("*").alias("n")))
-    store.publish_version(spark, split.select("mail_id", F.size("terms").alias("length")), f"{folder}/lengths", None)
-    store.publish_version(spark, postings.repartitionByRange("term", "mail_id").sortWithinPartitions("term", "mail_id"),
+    work = Workspace(spark, "word-index")
+    found = terms(F.col("message"))
+    split = work.save(mails.where(F.col("message").isNotNull()).select(
+        "mail_id", F.size(found).alias("length"), count_terms(found).alias("counts")), "counts")
+    store.publish_version(spark, split.select("mail_id", "length"), f"{folder}/lengths", None)
+    parts = 1 + (split.agg(F.sum(F.size("counts"))).first()[0] or 0) // terms_a_part
+    postings = split.select("mail_id", "length", F.explode("counts").alias("term", "n")).select("term", "mail_id", "length", "n")
+    store.publish_version(spark, postings.repartitionByRange(parts, "term", "mail_id").sortWithinPartitions("term", "mail_id"),
                           f"{folder}/postings", None)
+    work.drop("counts")
 
 
 def search(spark, folder: str, queries: list[str], k: int = 10) -> DataFrame:

@@ -25,12 +25,14 @@ def known_words(lexicon: DataFrame) -> DataFrame:
 def _first_estimates(mails: DataFrame, seeds: dict[str, float]) -> DataFrame:
     """Every word with the number of its mails and its polarity, null where no mail has another word that is a seed."""
     listed = F.create_map(*(F.lit(x) for item in seeds.items() for x in item)).cast("map<string,double>")
-    scores = F.filter(F.transform("words", lambda w: F.try_element_at(listed, w)), F.isnotnull)
+    # Few words of a mail are seeds; only those are looked up one by one.
+    scores = F.transform(F.array_intersect("words", F.map_keys(listed)), lambda w: F.try_element_at(listed, w))
     total = F.aggregate(scores, F.lit(0.0), lambda a, b: a + b)
     words = mails.select(total.alias("total"), F.size(scores).alias("seeds"), F.explode("words").alias("word"))
-    own = F.try_element_at(listed, F.col("word"))               # a seed's own polarity is no evidence for it
-    tone = (F.col("total") - F.coalesce(own, F.lit(0.0))) / F.nullif(F.col("seeds") - own.isNotNull().cast("int"), F.lit(0))
-    return words.select("word", tone.alias("tone")).groupBy("word").agg(
+    # A seed's own polarity is no evidence for it. The seeds are a part of the lexicon, which does not grow with the mail.
+    own = mails.sparkSession.createDataFrame(list(seeds.items()), "word string, own double")
+    tone = (F.col("total") - F.coalesce("own", F.lit(0.0))) / F.nullif(F.col("seeds") - F.col("own").isNotNull().cast("int"), F.lit(0))
+    return words.join(F.broadcast(own), "word", "left").select("word", tone.alias("tone")).groupBy("word").agg(
         F.count("*").alias("mails"), F.count("tone").alias("heard"), F.sum("tone").alias("tones")).select(
         "word", "mails", "heard", "tones", (F.col("tones") / F.nullif("heard", F.lit(0))).alias("polarity"))
 

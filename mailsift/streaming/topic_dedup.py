@@ -36,17 +36,20 @@ SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
 COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
 
 
-def earliest_row(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.Series | None:
+def earliest_row(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame | None:
     """The first row by ``order`` over a group's Arrow chunks, holding one
-    chunk at a time, so a record sent very often never sits whole in memory."""
+    chunk at a time, so a record sent very often never sits whole in memory.
+
+    Most groups are a single row, which is passed on as it is."""
     best = None
     for chunk in chunks:
-        if chunk.empty:
-            continue
-        cand = chunk.sort_values(order, kind="stable").iloc[0]
-        if best is None or tuple(cand[order]) < tuple(best[order]):
-            best = cand
-    return best
+        if len(chunk) > 1:
+            chunk = chunk.sort_values(order, kind="stable").iloc[:1]
+        if best is None or best.empty:
+            best = chunk
+        elif not chunk.empty and tuple(chunk[order].iloc[0]) < tuple(best[order].iloc[0]):
+            best = chunk
+    return None if best is None or best.empty else best
 
 
 def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -58,8 +61,7 @@ def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Itera
     if first is None:
         return
     state.update((True,))
-    yield first[COLUMNS].to_frame().T.astype({"topic_partition": "int32", "topic_offset": "int64",
-                                              "record_key": "int64"})
+    yield first[COLUMNS]
 
 
 def drop_resent(records: DataFrame) -> DataFrame:
